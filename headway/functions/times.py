@@ -10,28 +10,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
 MAX_HOUR = 47
+BLANKS = " \t\r\n"
 DAY_SECONDS = 86400
 
 
 def _strip(col: Column) -> Column:
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.trim(col, F.lit(BLANKS))
 
 
 def service_seconds(col: Column | str, max_hour: int = MAX_HOUR) -> Column:
     """Unwrapped seconds of a time text, or null when it is blank or malformed.
 
-    Leading and trailing blanks are ignored; the hour may have one or two
-    digits and runs from 0 to ``max_hour``.
+    Leading and trailing blanks are ignored; the text must be ``H:MM:SS`` or
+    ``HH:MM:SS`` with digits only, minutes and seconds below 60 and the hour
+    at most ``max_hour``.  Validation uses plain string functions (no
+    regular expressions), so it stays cheap even when the optimizer
+    repeats the expression inside a pushed-down filter.
     """
     c = F.col(col) if isinstance(col, str) else col
     t = _strip(c)
-    ok = t.rlike(_TIME_PATTERN)
-    h = F.regexp_extract(t, _TIME_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(t, _TIME_PATTERN, 2).try_cast("int")
-    s = F.regexp_extract(t, _TIME_PATTERN, 3).try_cast("int")
-    return F.when(ok & (h <= max_hour), h * 3600 + m * 60 + s).cast("int")
+    n = F.length(t)
+    shape_ok = (
+        ((n == 7) | (n == 8))
+        & (t.substr(n - 5, F.lit(1)) == ":")
+        & (t.substr(n - 2, F.lit(1)) == ":")
+        & (F.translate(t, "0123456789", "") == "::")
+    )
+    h = t.substr(F.lit(1), n - 6).try_cast("int")
+    m = t.substr(n - 4, F.lit(2)).try_cast("int")
+    s = t.substr(n - 1, F.lit(2)).try_cast("int")
+    ok = shape_ok & (h <= max_hour) & (m <= 59) & (s <= 59)
+    return F.when(ok, h * 3600 + m * 60 + s).cast("int")
 
 
 def is_blank_time(col: Column | str) -> Column:
@@ -62,4 +72,6 @@ def gtfs_date(col: Column | str) -> Column:
     """A ``yyyyMMdd`` text as a date; unreadable text gives null."""
     c = F.col(col) if isinstance(col, str) else col
     t = _strip(c)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(
+        (F.length(t) == 8) & (F.translate(t, "0123456789", "") == ""), F.try_to_date(t, F.lit("yyyyMMdd"))
+    )

@@ -9,8 +9,8 @@ with the Spark jobs of ``headway.plans.timetable``.
 PEAK_CHAIN = r"""
 with parsed as (
   select st.*,
-         regexp_replace(arrival_time, '^\s+|\s+$', '', 'g') as a_txt,
-         regexp_replace(departure_time, '^\s+|\s+$', '', 'g') as d_txt
+         trim(arrival_time, ' ' || chr(9) || chr(13) || chr(10)) as a_txt,
+         trim(departure_time, ' ' || chr(9) || chr(13) || chr(10)) as d_txt
   from stop_times st
 ),
 timed as (
