@@ -75,3 +75,16 @@ def gtfs_date(col: Column | str) -> Column:
     return F.when(
         (F.length(t) == 8) & (F.translate(t, "0123456789", "") == ""), F.try_to_date(t, F.lit("yyyyMMdd"))
     )
+
+
+def with_parsed_times(df, columns: dict[str, Column], keep: list[str]):
+    """Select ``keep`` plus the given parsed time columns, each computed once per row.
+
+    A filter on a parsed time is pushed below the projection that defines
+    it, and the optimizer then copies the whole parse into every
+    comparison of the filter.  Producing the parsed values through a
+    one-row generator keeps later filters on the finished values, so the
+    text is parsed exactly once.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*keep, F.inline(F.array(packed)))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from headway import config
 from headway.functions.text import dash_key, direction_name, feed_agency, is_loop
-from headway.functions.times import clock_text, service_seconds, wrap_day
+from headway.functions.times import clock_text, service_seconds, with_parsed_times, wrap_day
 
 PATTERN = ["feed_id", "agency", "route_id", "direction_id", "trip_headsign"]
 ROUTE = ["feed_id", "agency", "route_id"]
@@ -31,18 +31,13 @@ WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday")
 
 def normalize_stop_times(stop_times: DataFrame) -> DataFrame:
     """Arrival and departure as unwrapped seconds, wrapped clock seconds and text."""
-    arr = service_seconds("arrival_time")
-    return (
-        stop_times.select(
-            "feed_id",
-            "trip_id",
-            "stop_id",
-            "stop_sequence",
-            arr.alias("arrival_s"),
-            service_seconds("departure_time").alias("departure_s"),
-        )
-        .withColumn("arrival_wrapped", wrap_day(F.col("arrival_s")))
-        .withColumn("arrival_text", clock_text(F.col("arrival_wrapped")))
+    timed = with_parsed_times(
+        stop_times,
+        {"arrival_s": service_seconds("arrival_time"), "departure_s": service_seconds("departure_time")},
+        ["feed_id", "trip_id", "stop_id", "stop_sequence"],
+    )
+    return timed.withColumn("arrival_wrapped", wrap_day(F.col("arrival_s"))).withColumn(
+        "arrival_text", clock_text(F.col("arrival_wrapped"))
     )
 
 
@@ -96,11 +91,13 @@ def peak_visits(
     route_types: Sequence[int] = (config.BUS_ROUTE_TYPE,),
 ) -> DataFrame:
     """Weekday visits of the chosen route types inside a peak window, tagged by period."""
-    t = wrap_day(service_seconds("arrival_time"))
-    visits = (
-        stop_times.select("feed_id", "trip_id", "stop_id", "stop_sequence", t.alias("arrival_s"))
-        .withColumn("period", _period_column(F.col("arrival_s"), peaks))
-        .where(F.col("period").isNotNull())
+    timed = with_parsed_times(
+        stop_times,
+        {"arrival_s": wrap_day(service_seconds("arrival_time"))},
+        ["feed_id", "trip_id", "stop_id", "stop_sequence"],
+    )
+    visits = timed.withColumn("period", _period_column(F.col("arrival_s"), peaks)).where(
+        F.col("period").isNotNull()
     )
     patterns = trip_patterns(trips, routes, calendar, route_types)
     known_stops = stops.select("feed_id", "stop_id")
