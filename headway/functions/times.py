@@ -73,7 +73,7 @@ def gtfs_date(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     t = _strip(c)
     return F.when(
-        (F.length(t) == 8) & (F.translate(t, "0123456789", "") == ""), F.try_to_date(t, F.lit("yyyyMMdd"))
+        (F.length(t) == 8) & (F.translate(t, "0123456789", "") == ""), F.try_to_date(t, "yyyyMMdd")
     )
 
 
