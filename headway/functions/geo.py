@@ -76,34 +76,57 @@ class TransverseMercator:
         y = F.lit(self.false_northing) + F.lit(k) * xi
         return x, y
 
-    def inverse(self, x: Column, y: Column, newton_steps: int = 3) -> tuple[Column, Column]:
-        """(lon, lat) degrees of (x, y) metres."""
+    def inverse_columns(self, df, x: str, y: str, lon: str, lat: str, newton_steps: int = 3):
+        """Add ``lon``/``lat`` degrees of the ``x``/``y`` metre columns of ``df``.
+
+        The latitude comes from Newton steps on the conformal latitude; each
+        step is its own column so the expression stays linear in size.
+        """
         e, big_a, _, beta = self._series
         k = self.scale * big_a
-        xi = (y - F.lit(self.false_northing)) / F.lit(k)
-        eta = (x - F.lit(self.false_easting)) / F.lit(k)
-        xip = xi
-        etap = eta
+        t = "__tm_"
+        df = df.withColumns(
+            {
+                f"{t}xi": (F.col(y) - F.lit(self.false_northing)) / F.lit(k),
+                f"{t}eta": (F.col(x) - F.lit(self.false_easting)) / F.lit(k),
+            }
+        )
+        xi, eta = F.col(f"{t}xi"), F.col(f"{t}eta")
+        xip, etap = xi, eta
         for j, b in enumerate(beta, start=1):
             xip = xip - F.lit(b) * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
             etap = etap - F.lit(b) * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
-        taup = F.sin(xip) / F.sqrt(F.sinh(etap) * F.sinh(etap) + F.cos(xip) * F.cos(xip))
-        lam = F.atan2(F.sinh(etap), F.cos(xip))
+        df = df.withColumns({f"{t}xip": xip, f"{t}etap": etap})
+        xip, etap = F.col(f"{t}xip"), F.col(f"{t}etap")
+        df = df.withColumns(
+            {
+                f"{t}taup": F.sin(xip) / F.sqrt(F.sinh(etap) * F.sinh(etap) + F.cos(xip) * F.cos(xip)),
+                f"{t}lam": F.atan2(F.sinh(etap), F.cos(xip)),
+            }
+        )
+        taup = F.col(f"{t}taup")
         e2m = 1.0 - e * e
-        tau = taup
-        for _ in range(newton_steps):
-            sigma = F.sinh(F.lit(e) * F.atanh(F.lit(e) * tau / F.sqrt(1 + tau * tau)))
-            taui = tau * F.sqrt(1 + sigma * sigma) - sigma * F.sqrt(1 + tau * tau)
+        df = df.withColumn(f"{t}tau0", taup)
+        for i in range(newton_steps):
+            tau = F.col(f"{t}tau{i}")
+            df = df.withColumn(f"{t}s{i}", F.sinh(F.lit(e) * F.atanh(F.lit(e) * tau / F.sqrt(1 + tau * tau))))
+            sigma = F.col(f"{t}s{i}")
+            df = df.withColumn(f"{t}ti{i}", tau * F.sqrt(1 + sigma * sigma) - sigma * F.sqrt(1 + tau * tau))
+            taui = F.col(f"{t}ti{i}")
             dtau = (
                 (taup - taui)
                 / F.sqrt(1 + taui * taui)
                 * (1 + F.lit(e2m) * tau * tau)
                 / (F.lit(e2m) * F.sqrt(1 + tau * tau))
             )
-            tau = tau + dtau
-        lat = F.degrees(F.atan(tau))
-        lon = F.degrees(lam) + F.lit(self.central_meridian)
-        return lon, lat
+            df = df.withColumn(f"{t}tau{i + 1}", tau + dtau)
+        df = df.withColumns(
+            {
+                lat: F.degrees(F.atan(F.col(f"{t}tau{newton_steps}"))),
+                lon: F.degrees(F.col(f"{t}lam")) + F.lit(self.central_meridian),
+            }
+        )
+        return df.drop(*[c for c in df.columns if c.startswith(t)])
 
 
 UTM10N = TransverseMercator()
@@ -116,11 +139,9 @@ def project(lon: Column | str, lat: Column | str, crs: TransverseMercator = UTM1
     return crs.forward(lo, la)
 
 
-def unproject(x: Column | str, y: Column | str, crs: TransverseMercator = UTM10N) -> tuple[Column, Column]:
-    """Metres back to WGS84 lon/lat columns."""
-    xc = F.col(x) if isinstance(x, str) else x
-    yc = F.col(y) if isinstance(y, str) else y
-    return crs.inverse(xc, yc)
+def with_unprojection(df, x: str, y: str, lon: str, lat: str, crs: TransverseMercator = UTM10N):
+    """Add WGS84 ``lon``/``lat`` columns computed from metre columns ``x``/``y``."""
+    return crs.inverse_columns(df, x, y, lon, lat)
 
 
 def with_projection(df, lon: str, lat: str, x: str = "x", y: str = "y", crs: TransverseMercator = UTM10N):

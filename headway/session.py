@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app: str = "headway", shuffle_partit
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
 
