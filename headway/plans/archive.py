@@ -151,26 +151,14 @@ def feed_outcomes(pending: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     )
 
 
-def historical_archive(
-    spark: SparkSession,
-    root: str,
-    state_root: str | None = None,
-    sources: Sequence[str] | None = None,
-    skip_years: Sequence[int] = (),
-) -> DataFrame:
-    """Archive the layers of every pending feed and return the catalog with this run's status.
+def archive_feeds(spark: SparkSession, pending: DataFrame, tables: dict[str, DataFrame], state_root: str) -> DataFrame:
+    """Write the layers of the given pending feeds and return their status rows.
 
-    ``state_root`` holds the catalog snapshots and the written layers; a
-    fresh folder under the session's shared work root is used when it is
-    not given.
+    Returns (index, succeeded, error_message, stops_count, hops_count)
+    for every pending row.  Layers of feeds that pass the check are
+    appended under ``state_root/layers/<layer>`` partitioned by run, year
+    and operator; counts are read back from what was written.
     """
-    state_root = state_root or new_run_folder(spark, "historical_archive")
-    catalog = read_latest(spark, f"{state_root}/catalog")
-    if catalog is None:
-        catalog = read_table(spark, root, "feed_catalog")
-    catalog = catalog.select(*C.CATALOG_COLUMNS)
-    tables = _tables(spark, root)
-    pending = C.pending_feeds(catalog, sources, skip_years)
     outcomes = feed_outcomes(pending, tables)
     done = outcomes.where("succeeded").join(pending.select("index", "year", "operator"), "index")
     feed_keys = done.select("feed_id", "year", "operator")
@@ -198,16 +186,20 @@ def historical_archive(
         written = written.parquet(path) if _exists(spark, path) else spark.createDataFrame([], schemas[name])
         c = written.groupBy("feed_id").agg(F.count(F.lit(1)).alias(col))
         counts = c if counts is None else counts.join(c, "feed_id", "full")
-    status = outcomes.join(counts, "feed_id", "left").select(
+    return outcomes.join(counts, "feed_id", "left").select(
         "index",
         "succeeded",
         "error_message",
         F.when(F.col("succeeded"), F.coalesce("stops_count", F.lit(0))).cast("bigint").alias("stops_count"),
         F.when(F.col("succeeded"), F.coalesce("hops_count", F.lit(0))).cast("bigint").alias("hops_count"),
     )
+
+
+def apply_status(catalog: DataFrame, status: DataFrame) -> DataFrame:
+    """The catalog with each feed's status; processed flags set for the feeds that succeeded."""
     merged = catalog.join(status, "index", "left")
     ok = F.coalesce(F.col("succeeded"), F.lit(False))
-    updated = merged.select(
+    return merged.select(
         "index",
         "filename",
         "year",
@@ -223,5 +215,28 @@ def historical_archive(
         "stops_count",
         "hops_count",
     )
+
+
+def historical_archive(
+    spark: SparkSession,
+    root: str,
+    state_root: str | None = None,
+    sources: Sequence[str] | None = None,
+    skip_years: Sequence[int] = (),
+) -> DataFrame:
+    """Archive the layers of every pending feed and return the catalog with this run's status.
+
+    ``state_root`` holds the catalog snapshots and the written layers; a
+    fresh folder under the session's shared work root is used when it is
+    not given.
+    """
+    state_root = state_root or new_run_folder(spark, "historical_archive")
+    catalog = read_latest(spark, f"{state_root}/catalog")
+    if catalog is None:
+        catalog = read_table(spark, root, "feed_catalog")
+    catalog = catalog.select(*C.CATALOG_COLUMNS)
+    pending = C.pending_feeds(catalog, sources, skip_years)
+    status = archive_feeds(spark, pending, _tables(spark, root), state_root)
+    updated = apply_status(catalog, status)
     snapshot = spark.read.parquet(write_snapshot(updated, f"{state_root}/catalog"))
     return snapshot.select(*STATUS_COLUMNS)
