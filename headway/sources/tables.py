@@ -19,6 +19,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster when it yields fewer partitions than there are cores.
+
+    A large table stored as a few big row groups scans in a few tasks; the
+    first stage then parses every row on those few cores.  Spreading the
+    rows first costs one shuffle and parallelizes the parse.  A scan that
+    already splits into at least as many partitions as cores is returned
+    unchanged, as on a cluster reading many files.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2)
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The timetable tables of many feeds, each with a ``feed_id`` column."""
@@ -32,7 +47,9 @@ class Feeds:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Feeds":
-        return cls(**{t: read_table(spark, root, t) for t in GTFS_TABLES})
+        tables = {t: read_table(spark, root, t) for t in GTFS_TABLES}
+        tables["stop_times"] = spread_small_scan(tables["stop_times"])
+        return cls(**tables)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
