@@ -10,7 +10,6 @@ Spark then gives every piece its place from its rank among equal lengths.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -28,40 +27,81 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-_CACHED_WORDS = 400_000
-# A space before a non-space always starts a token, so texts can be cut there unless white space follows it.
-_UNSAFE_SPACE = re.compile(r" (?=\s|$)")
+_CACHED_WORDS = 1_000_000
+
+
+def _byte_letters() -> dict[int, int]:
+    """Byte-level vocabularies write visible bytes as themselves and the others as letters from 256 on."""
+    visible = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+class _UncuttableText(Exception):
+    """White space or a special token at a cut: the text must be tokenized in one go."""
+
+
+class _KnownWords(dict):
+    """Token ids, as bytes, of the words that follow ``lead``; a missing word is tokenized and remembered."""
+
+    def __init__(self, lead: str, tokenizer: WordTokenizer):
+        super().__init__()
+        self._lead, self._tokenizer = lead, tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or "<|" in word:
+            raise _UncuttableText
+        core = word.rstrip(".,")
+        if core != word and core and core[-1].isalpha():
+            ids = self[core] + self._tokenizer.encode(word[len(core) :])
+        elif word.isalpha():
+            ids = self._tokenizer.encode_letters(self._lead + word)
+        else:
+            ids = self._tokenizer.encode(self._lead + word)
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 class WordTokenizer:
-    """Token ids of whole texts as little-endian 32-bit bytes, remembering the ids of words seen before."""
+    """Token ids of whole texts as little-endian 32-bit bytes.
+
+    No token of a byte-level vocabulary with this split pattern crosses a
+    lone space or line break, or the end of a run of letters before a mark.
+    Texts are cut there, so that words seen before need no new work.  Texts
+    with other white space at a cut are tokenized whole.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._model = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
+        self._whole = Tokenizer.from_file(path)
+        self._pieces = self._whole.model.tokenize
+        self._letters = _byte_letters()
+        self._first, self._next = _KnownWords("", self), _KnownWords(" ", self)
+        self._break = self.encode("\n")
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self._whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._model.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def encode_letters(self, word: str) -> bytes:
+        """Ids of one run of letters, which needs no splitting first."""
+        found = self._pieces(word.encode().decode("latin-1").translate(self._letters))
+        return np.array([t.id for t in found], dtype="<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
         if not text:
             return b""
-        if _UNSAFE_SPACE.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        words = ([first] if first else []) + [" " + w for w in rest]
-        known = self._known
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) + len(new) > _CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._encode(new)))
-        return b"".join(map(known.__getitem__, words))
+        try:
+            lines = []
+            for line in text.split("\n"):
+                first, *rest = line.split(" ")
+                lines.append(self._first[first] + b"".join(map(self._next.__getitem__, rest)))
+            return self._break.join(lines)
+        except _UncuttableText:
+            return self.encode(text)
 
 
 @lru_cache(maxsize=2)
