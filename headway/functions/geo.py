@@ -160,10 +160,3 @@ def point_segment_distance(px: Column, py: Column, x1: Column, y1: Column, x2: C
     qx = x1 + t * dx
     qy = y1 + t * dy
     return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
-
-
-def point_struct(lon: Column | str, lat: Column | str) -> Column:
-    """A ``struct<lon, lat>`` point."""
-    lo = F.col(lon) if isinstance(lon, str) else lon
-    la = F.col(lat) if isinstance(lat, str) else lat
-    return F.struct(lo.alias("lon"), la.alias("lat"))

@@ -187,8 +187,9 @@ def interpolate_stop_times(stop_times: DataFrame) -> DataFrame:
         known = F.when(F.col(col).isNotNull(), F.struct(F.col("pos").alias("p"), F.col(col).alias("t")))
         prev = F.last(known, ignorenulls=True).over(before)
         nxt = F.first(known, ignorenulls=True).over(after)
-        frac = (F.col("pos") - prev["p"]) / (nxt["p"] - prev["p"])
-        value = F.floor(prev["t"] + (nxt["t"] - prev["t"]) * frac).cast("int")
+        # whole numbers up to the one division, so that exact results are not rounded down
+        passed = (nxt["t"] - prev["t"]) * (F.col("pos") - prev["p"])
+        value = (prev["t"] + F.floor(passed / (nxt["p"] - prev["p"]))).cast("int")
         return F.coalesce(F.col(col), value)
 
     filled = visits.withColumn("arrival_s", fill("a")).withColumn("departure_s", fill("d"))

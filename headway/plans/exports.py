@@ -81,6 +81,8 @@ def ordered_timetable_export(spark: SparkSession, root: str, out_root: str | Non
         rows.sortWithinPartitions("feed_id", *[F.col(c).asc_nulls_last() for c in TIMETABLE_SORT])
         .write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy("feed_id")
         .csv(f"{target}/timetable")
     )
@@ -144,11 +146,15 @@ def export_geopackage(spark: SparkSession, root: str, out_root: str | None = Non
     return spark.read.parquet(written)
 
 
+LAYER_COLUMNS = "source string, fid long, geometry_type string, lines array<array<array<double>>>, attributes string"
+
+
 def read_geopackage_layer(spark: SparkSession, paths: str, layer: str) -> DataFrame:
     """Read one named layer from many GeoPackage files into one table.
 
-    Returns ``source`` (file path), ``fid``, ``geometry_type``, the first
-    point's ``lon``/``lat`` and the other attributes as a JSON text.
+    Returns ``source`` (file path), ``fid``, ``geometry_type``, ``lines`` (each
+    a list of [lon, lat]; a point is a line of one), the first point's
+    ``lon``/``lat`` and the other attributes as a JSON text.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gpkg").load(paths).select("path", "content")
 
@@ -157,15 +163,14 @@ def read_geopackage_layer(spark: SparkSession, paths: str, layer: str) -> DataFr
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 df = GP.read_layer(bytes(content), layer)
-                attrs = df.drop(columns=["fid", "geometry_type", "lon", "lat"])
+                attrs = df.drop(columns=["fid", "geometry_type", "lines"])
                 out.append(
                     pd.DataFrame(
                         {
                             "source": path,
                             "fid": df["fid"].astype("int64"),
                             "geometry_type": df["geometry_type"],
-                            "lon": df["lon"].astype("float64"),
-                            "lat": df["lat"].astype("float64"),
+                            "lines": df["lines"],
                             "attributes": [json.dumps(r, default=str) for r in attrs.to_dict("records")],
                         }
                     )
@@ -173,9 +178,9 @@ def read_geopackage_layer(spark: SparkSession, paths: str, layer: str) -> DataFr
             if out:
                 yield pd.concat(out, ignore_index=True)
 
-    return files.mapInPandas(
-        read, "source string, fid long, geometry_type string, lon double, lat double, attributes string"
-    )
+    layers = files.mapInPandas(read, LAYER_COLUMNS)
+    first = F.get(F.get("lines", F.lit(0)), F.lit(0))
+    return layers.withColumns({"lon": F.get(first, F.lit(0)), "lat": F.get(first, F.lit(1))})
 
 
 def read_geopackage_layers(spark: SparkSession, root: str, layer: str = "stops") -> DataFrame:
@@ -183,5 +188,5 @@ def read_geopackage_layers(spark: SparkSession, root: str, layer: str = "stops")
     manifest = export_geopackage(spark, root)
     folder = manifest.select("path").first()
     if folder is None:
-        return spark.createDataFrame([], "source string, fid long, geometry_type string, lon double, lat double, attributes string")
+        return spark.createDataFrame([], f"{LAYER_COLUMNS}, lon double, lat double")
     return read_geopackage_layer(spark, folder["path"].rsplit("/", 1)[0], layer)

@@ -7,6 +7,7 @@ join each distinct stop point to its route's segment array once.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from headway import config
 from headway.functions.geo import project, with_unprojection
-from headway.functions.text import strip_zip
 from headway.operators import layers as L
 from headway.operators import proximity as X
 from headway.operators import shapes as G
@@ -201,14 +201,15 @@ def major_stop_buffers(
 
 def regional_transfer_stops(spark: SparkSession, root: str, radius: float = config.TRANSFER_METRES) -> DataFrame:
     """High-frequency stops near high-frequency stops of other routes or operators, one feed per operator."""
-    net = Network.read(spark, root)
+    feeds = Feeds.read(spark, root)
     keys = catalog_feed_keys(read_table(spark, root, "feed_catalog"))
-    hf = net.high_frequency_stops(radius)
-    present = keys.join(hf.select("feed_id").distinct(), "feed_id", "left_semi")
+    present = keys.join(feeds.stop_times.select("feed_id").distinct(), "feed_id", "left_semi")
     best = present.groupBy("operator").agg(
         F.max(F.struct("year", "date_exported", "index", "feed_id")).alias("b")
     ).select(F.col("b.feed_id").alias("feed_id"))
-    rows = hf.join(best, "feed_id", "left_semi")
+    # The operator's latest feed counts even if it has no high-frequency stop.
+    latest = replace(feeds, stop_times=feeds.stop_times.join(best, "feed_id", "left_semi"))
+    rows = Network(latest).high_frequency_stops(radius)
     key = ["feed_id", "route_id", "stop_lon", "stop_lat"]
     pts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("w"), F.first("x").alias("x"), F.first("y").alias("y"))
 
@@ -243,11 +244,3 @@ def planned_route_lines(spark: SparkSession, root: str) -> DataFrame:
 def county_layer(spark: SparkSession, root: str) -> DataFrame:
     """County polygons with part, hole and vertex counts and projected area."""
     return L.county_layer(read_table(spark, root, "counties"))
-
-
-def feed_ids_of_catalog(catalog: DataFrame) -> DataFrame:
-    return catalog.select(strip_zip("filename").alias("feed_id"))
-
-
-def read_network(spark: SparkSession, root: str) -> Network:
-    return Network(Feeds.read(spark, root))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def new_version_name() -> str:
     """A version folder name that sorts by creation time."""
-    return f"version={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    now = time.time_ns()
+    return f"version={time.strftime('%Y%m%dT%H%M%S', time.gmtime(now // 10**9))}-{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_snapshot(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:

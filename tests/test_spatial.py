@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import math
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from headway.functions.geo import project, with_unprojection
+from headway.functions.times import clock_text
 from headway.operators import areas as Z
 from headway.operators import layers as L
 from headway.operators import proximity as X
 from headway.streaming import catalog as S
 from headway.plans import catalog as PC
 from headway.plans import exports as PE
+from headway.plans import timetable as PT
+from headway.sinks import geopackage as GP
 
 
 def test_projection_control_point_and_round_trip(spark):
@@ -88,6 +92,30 @@ def test_overlay_splits_region_by_layers(spark):
     assert abs(pieces[0].area_m2 - math.pi * 500 ** 2 / 4) / (math.pi * 500 ** 2 / 4) < 0.01
 
 
+def test_finely_drawn_region_keeps_its_area(spark):
+    n, r = 5000, 3000.0
+    ring = [(r * math.cos(2 * math.pi * k / n), r * math.sin(2 * math.pi * k / n)) for k in range(n + 1)]
+    edges = spark.createDataFrame([("c", *a, *b) for a, b in zip(ring, ring[1:])],
+                                  "g string, x1 double, y1 double, x2 double, y2 double")
+    area = Z.union_area(Z.polygon_spans(edges, ["g"]), ["g"]).first().area_m2
+    assert abs(area / (math.pi * r * r) - 1) < 0.002
+
+
+def test_touching_regions_stay_apart(spark):
+    def box(region, x):
+        corners = [(x, 0.0), (x + 1000.0, 0.0), (x + 1000.0, 900.0), (x, 900.0), (x, 0.0)]
+        return [(region, *a, *b) for a, b in zip(corners, corners[1:])]
+
+    # the boxes overlap by a rounding error's width
+    edges = spark.createDataFrame(box(2, 0.0) + box(3, 999.999), "region int, x1 double, y1 double, x2 double, y2 double")
+    zones = Z.zones_from_points(
+        spark.createDataFrame([("a", 1000.0, 450.0), ("a", 1000.0, 450.0)], "layer string, x double, y double"), ["layer"], 300.0
+    )
+    pieces = Z.overlay_pieces(Z.polygon_spans(edges, ["region"]), Z.zone_spans(zones, ["layer"]), ["a"]).collect()
+    assert sorted(p.region for p in pieces) == [2, 3]
+    assert all(abs(p.area_m2 / (math.pi * 300 ** 2 / 2) - 1) < 0.01 for p in pieces)
+
+
 def test_county_area_and_counts(spark):
     # Made-up square county with a square hole, for the test.
     geo = ('{"type":"Polygon","coordinates":[[[-122.5,37.5],[-122.4,37.5],[-122.4,37.6],[-122.5,37.6],[-122.5,37.5]],'
@@ -154,8 +182,16 @@ def test_exports_round_trip(spark, sf001):
     parsed = json.loads(one.feature)
     assert parsed["geometry"]["type"] == "Point" and parsed["properties"]["stop_id"] == one.stop_id
     PE.ordered_timetable_export(spark, sf001, out_root=f"{scratch}/csv")
-    csv = spark.read.option("header", True).csv(f"{scratch}/csv/timetable")
-    assert csv.count() > 0
+    kept = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    csv = spark.read.options(**kept).csv(f"{scratch}/csv/timetable")
+    text = lambda df: Counter(df.where("trip_headsign <> ''").select("trip_id", "trip_headsign", "arrival_text").collect())
+    assert text(csv) == text(PT.Timetable.read(spark, sf001).peak_visits.withColumn("arrival_text", clock_text(F.col("arrival_s"))))
     manifest = PE.export_geopackage(spark, sf001, out_root=f"{scratch}/gpkg")
     back = PE.read_geopackage_layer(spark, f"{scratch}/gpkg", "stops")
     assert back.count() == sum(r.stops for r in manifest.collect())
+
+
+def test_geopackage_keeps_every_point_of_a_line():
+    lines = [[(-122.5, 37.5), (-122.4, 37.6), (-122.3, 37.6)], [(-122.0, 37.0), (-121.9, 37.1)]]
+    assert GP.read_geometry(GP.multiline_blob(lines)) == ("MultiLineString", lines)
+    assert GP.read_geometry(GP.point_blob(-122.5, 37.5)) == ("Point", [[(-122.5, 37.5)]])

@@ -58,3 +58,12 @@ def test_headway_rounding_half_even(spark):
     )
     got = {r.stop_id: r.headway for r in stop_headways(dv).collect()}
     assert got == {"s15": 16, "s16": 15, "s32": 8, "s96": 2}
+
+
+def test_interpolation_reaches_whole_seconds(spark):
+    from headway.operators.archive import interpolate_stop_times
+
+    visits = [("f", "t", "00:00:00" if i == 0 else "00:03:00" if i == 10 else None, None, f"s{i}", i) for i in range(11)]
+    schema = "feed_id string, trip_id string, arrival_time string, departure_time string, stop_id string, stop_sequence int"
+    got = {r.stop_sequence: r.arrival_s for r in interpolate_stop_times(spark.createDataFrame(visits, schema)).collect()}
+    assert got == {i: 18 * i for i in range(11)}
