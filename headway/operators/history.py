@@ -118,3 +118,35 @@ def weekday_service_by_operator_year(
             F.coalesce("stops_served", F.lit(0)).cast("bigint").alias("stops_served"),
         )
     )
+
+
+def archive_coverage(catalog: DataFrame, service_dates: DataFrame) -> DataFrame:
+    """Per operator and calendar year: feeds with service, days covered and the longest run of days without.
+
+    All years from an operator's first service date to its last are listed.
+    """
+    dated = service_dates.select("feed_id", "service_date").distinct().join(
+        catalog_feed_keys(catalog).select("feed_id", "operator"), "feed_id"
+    ).withColumn("year", F.year("service_date"))
+    feeds = dated.groupBy("operator", "year").agg(F.count_distinct("feed_id").alias("feeds"))
+    before = Window.partitionBy("operator", "year").orderBy("service_date")
+    days = dated.select("operator", "year", "service_date").distinct().withColumn(
+        "gap", F.datediff("service_date", F.coalesce(F.lag("service_date").over(before), F.make_date(F.col("year") - 1, F.lit(12), F.lit(31)))) - 1
+    )
+    covered = days.groupBy("operator", "year").agg(
+        F.count("*").alias("covered_days"), F.max("gap").alias("gap"),
+        F.min("service_date").alias("first_date"), F.max("service_date").alias("last_date"),
+    )
+    years = dated.groupBy("operator").agg(F.explode(F.sequence(F.min("year"), F.max("year"))).alias("year"))
+    last_day = F.make_date("year", F.lit(12), F.lit(31))
+    open_end = F.coalesce(F.datediff(last_day, "last_date"), F.dayofyear(last_day))
+    return years.join(feeds, ["operator", "year"], "left").join(covered, ["operator", "year"], "left").select(
+        "operator",
+        "year",
+        F.coalesce("feeds", F.lit(0)).cast("bigint").alias("feeds"),
+        F.coalesce("covered_days", F.lit(0)).cast("bigint").alias("covered_days"),
+        (F.coalesce("covered_days", F.lit(0)) / F.dayofyear(last_day)).alias("share"),
+        F.greatest(F.coalesce("gap", F.lit(0)), open_end).alias("longest_gap_days"),
+        "first_date",
+        "last_date",
+    )

@@ -2,15 +2,20 @@
 
 Pattern ids from the per-feed stop table are compared with those of the
 all-operator review table (whose ids carry direction names), both ways;
-mean headways and trips are set side by side; route layers are diffed on
-agency, route and direction.
+mean headways and trips are set side by side; route lines are compared with
+those of a street-network solver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from headway.functions.geo import project
+from headway.functions.text import direction_name
+from headway.operators.schedule import weekday_calendar
+from headway.operators.shapes import shape_lines
+
 
 def direction_ids_in_key(key):
     """Turn direction names at the end of a ``agency-route-direction`` key back into 0 and 1."""
@@ -48,22 +53,46 @@ def compare_pattern_metrics(by_feed: DataFrame, all_feeds: DataFrame) -> DataFra
     return a.join(b, "pattern_id").select("pattern_id", "headway_by_feed", "headway_all", "trips_by_feed", "trips_all")
 
 
-def split_route_names(df: DataFrame, name: str = "name") -> DataFrame:
-    """Split ``agency-route-direction-headsign`` names into their four parts."""
-    parts = F.split(F.col(name), "-", 4)
-    return df.withColumns(
-        {
-            "agency": F.get(parts, 0),
-            "route_id": F.get(parts, 1),
-            "direction": F.get(parts, 2),
-            "headsign": F.get(parts, 3),
-        }
+LINE_KEY = ["feed_id", "agency", "route_id", "direction"]
+LINE_COLUMNS = [*LINE_KEY, "trip_headsign", "solved_id", "length_m"]
+
+
+def timetable_route_lines(patterns: DataFrame, trips: DataFrame, calendar: DataFrame, shapes: DataFrame) -> DataFrame:
+    """One line per route and direction of ``patterns`` with weekday shapes, and their total length."""
+    services = weekday_calendar(calendar).select("feed_id", "service_id")
+    used = (
+        trips.join(services, ["feed_id", "service_id"], "left_semi")
+        .select("feed_id", "route_id", "direction_id", "shape_id").distinct()
+        .join(shape_lines(shapes).select("feed_id", "shape_id", "length_m"), ["feed_id", "shape_id"])
+        .groupBy("feed_id", "route_id", "direction_id").agg(F.sum("length_m").alias("length_m"))
+    )
+    lines = patterns.select("feed_id", "agency", "route_id", "direction_id").distinct().alias("p").join(
+        used.alias("u"),
+        (F.col("p.feed_id") == F.col("u.feed_id")) & (F.col("p.route_id") == F.col("u.route_id"))
+        & F.col("p.direction_id").eqNullSafe(F.col("u.direction_id")),
+    )
+    return lines.select(
+        "p.feed_id", "p.agency", "p.route_id", direction_name("p.direction_id").alias("direction"),
+        F.lit(None).cast("string").alias("trip_headsign"), F.lit(None).cast("bigint").alias("solved_id"), "u.length_m",
+    )
+
+
+def solved_route_lines(solved: DataFrame) -> DataFrame:
+    """The solver's lines with their length along the points."""
+    x, y = project("point.lon", "point.lat")
+    points = solved.select("solved_id", F.posexplode("points").alias("at", "point")).select(
+        "solved_id", "at", x.alias("x"), y.alias("y")
     )
+    along = Window.partitionBy("solved_id").orderBy("at")
+    step = F.hypot(F.col("x") - F.lag("x").over(along), F.col("y") - F.lag("y").over(along))
+    lengths = points.withColumn("step", step).groupBy("solved_id").agg(F.coalesce(F.sum("step"), F.lit(0.0)).alias("length_m"))
+    return solved.join(lengths, "solved_id", "left").select(*LINE_COLUMNS).fillna(0.0, ["length_m"])
 
 
-def diff_route_layers(source: DataFrame, solved: DataFrame, keys=("agency", "route_id", "direction")) -> DataFrame:
-    """Rows of each layer without a match on ``keys`` in the other, tagged by side."""
-    k = list(keys)
-    only_source = source.join(solved.select(*k).distinct(), k, "left_anti").withColumn("side", F.lit("source_only"))
-    only_solved = solved.join(source.select(*k).distinct(), k, "left_anti").withColumn("side", F.lit("solved_only"))
-    return only_source.unionByName(only_solved, allowMissingColumns=True)
+def unmatched_lines(lines: DataFrame, others: DataFrame) -> DataFrame:
+    """The lines whose feed, agency, route and direction no other line has; nulls match nulls."""
+    known = others.select(*[F.col(c).alias(f"other_{c}") for c in LINE_KEY]).distinct()
+    same = F.lit(True)
+    for c in LINE_KEY:
+        same = same & F.col(c).eqNullSafe(F.col(f"other_{c}"))
+    return lines.join(known, same, "left_anti").select(*LINE_COLUMNS)

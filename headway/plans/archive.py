@@ -12,7 +12,6 @@ its reason and does not stop the others.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,6 +135,11 @@ def weekday_service_by_operator_year(spark: SparkSession, root: str) -> DataFram
     )
 
 
+def archive_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Service days and longest gap of every operator and calendar year."""
+    return H.archive_coverage(read_table(spark, root, "feed_catalog"), service_dates(spark, root))
+
+
 def feed_outcomes(pending: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Success flag and reason per pending feed: the first core table without rows fails it."""
     out = pending.select("index", "feed_id")
@@ -151,18 +155,30 @@ def feed_outcomes(pending: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     )
 
 
+def _run_folder(spark: SparkSession, layer_root: str, run_id: str) -> tuple[str, bool]:
+    """The folder of a run's layer and whether it is finished; an unfinished one is left and a new one named."""
+    attempt = 0
+    while True:
+        path = f"{layer_root}/run_id={run_id}" + (f"_{attempt}" if attempt else "")
+        if _exists(spark, f"{path}/_SUCCESS") or not _exists(spark, path):
+            return path, _exists(spark, path)
+        attempt += 1
+
+
 def archive_feeds(spark: SparkSession, pending: DataFrame, tables: dict[str, DataFrame], state_root: str) -> DataFrame:
     """Write the layers of the given pending feeds and return their status rows.
 
     Returns (index, succeeded, error_message, stops_count, hops_count)
-    for every pending row.  Layers of feeds that pass the check are
-    appended under ``state_root/layers/<layer>`` partitioned by run, year
-    and operator; counts are read back from what was written.
+    for every pending row.  Layers of feeds that pass the check are written
+    under ``state_root/layers/<layer>`` partitioned by run, year and operator;
+    counts are read back from what was written.  The run is named after its
+    feeds: when one stopped before its status was saved, the next call finds
+    the finished layers and writes only the missing ones.
     """
     outcomes = feed_outcomes(pending, tables)
     done = outcomes.where("succeeded").join(pending.select("index", "year", "operator"), "index")
     feed_keys = done.select("feed_id", "year", "operator")
-    run_id = uuid.uuid4().hex[:12]
+    run_id = pending.select(F.sha2(F.concat_ws(",", F.sort_array(F.collect_list("index"))), 256)).first()[0][:12]
 
     def selected(df: DataFrame) -> DataFrame:
         return df.join(feed_keys.select("feed_id"), "feed_id", "left_semi")
@@ -174,31 +190,31 @@ def archive_feeds(spark: SparkSession, pending: DataFrame, tables: dict[str, Dat
         "routes": G.route_layer(f.routes, f.trips, G.shape_lines(f.shapes)),
         "frequencies": A.stop_frequencies(f.stop_times, f.trips, f.calendar),
     }
-    schemas = {}
+    schemas, folders = {}, {}
     for name, layer in layers.items():
         out = layer.join(feed_keys, "feed_id").withColumn("run_id", F.lit(run_id))
         schemas[name] = out.schema
-        out.write.mode("append").partitionBy("run_id", "year", "operator").parquet(f"{state_root}/layers/{name}")
+        folders[name], finished = _run_folder(spark, f"{state_root}/layers/{name}", run_id)
+        if not finished:
+            out.drop("run_id").write.partitionBy("year", "operator").parquet(folders[name])
     counts = None
     for name, col in (("stops", "stops_count"), ("hops", "hops_count")):
-        path = f"{state_root}/layers/{name}/run_id={run_id}"
-        written = spark.read.schema(schemas[name]).option("basePath", f"{state_root}/layers/{name}")
-        written = written.parquet(path) if _exists(spark, path) else spark.createDataFrame([], schemas[name])
+        written = spark.read.schema(schemas[name]).option("basePath", f"{state_root}/layers/{name}").parquet(folders[name])
         c = written.groupBy("feed_id").agg(F.count(F.lit(1)).alias(col))
         counts = c if counts is None else counts.join(c, "feed_id", "full")
     return outcomes.join(counts, "feed_id", "left").select(
         "index",
         "succeeded",
-        "error_message",
+        F.coalesce("error_message", F.lit("")).alias("error_message"),
         F.when(F.col("succeeded"), F.coalesce("stops_count", F.lit(0))).cast("bigint").alias("stops_count"),
         F.when(F.col("succeeded"), F.coalesce("hops_count", F.lit(0))).cast("bigint").alias("hops_count"),
     )
 
 
 def apply_status(catalog: DataFrame, status: DataFrame) -> DataFrame:
-    """The catalog with each feed's status; processed flags set for the feeds that succeeded."""
+    """The catalog with the status of the feeds just tried, which count as processed even if they failed."""
     merged = catalog.join(status, "index", "left")
-    ok = F.coalesce(F.col("succeeded"), F.lit(False))
+    tried = F.col("succeeded").isNotNull()
     return merged.select(
         "index",
         "filename",
@@ -208,8 +224,8 @@ def apply_status(catalog: DataFrame, status: DataFrame) -> DataFrame:
         "pathname",
         "source",
         "s3pathname",
-        F.when(ok, F.lit(True)).otherwise(F.col("processed")).alias("processed"),
-        F.when(ok, F.lit(1)).otherwise(F.col("stops_processed")).cast("int").alias("stops_processed"),
+        F.when(tried, F.lit(True)).otherwise(F.col("processed")).alias("processed"),
+        F.when(tried, F.lit(1)).otherwise(F.col("stops_processed")).cast("int").alias("stops_processed"),
         "succeeded",
         "error_message",
         "stops_count",

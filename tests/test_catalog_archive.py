@@ -102,23 +102,37 @@ def test_hops_follow_sequence_not_file_order(spark):
     assert 1100 < hops[("A", "B")][1] < 1120 and hops[("B", "C")][1] is None
 
 
-def test_archive_second_run_processes_nothing(spark, sf001):
-    scratch = tempfile.mkdtemp(prefix="run-")
-    root = f"{scratch}/tables"
-    for t in ["stop_times", "trips", "routes", "stops", "calendar", "shapes"]:
+@pytest.fixture
+def archive_root(spark, sf001):
+    """A table folder whose catalog lists every feed once and one archive without rows."""
+    root = f"{tempfile.mkdtemp(prefix='run-')}/tables"
+    for t in PA.GTFS_TABLES:
         spark.read.parquet(f"{sf001}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
     feeds = [r.feed_id for r in spark.read.parquet(f"{sf001}/trips.parquet").select("feed_id").distinct().collect()]
     rows = [(i, f"{f}.zip", 2010, "2010.01.01", f"OP{i}", f"p/{f}.zip", "s", None, False, 0) for i, f in enumerate(feeds)]
     rows.append((len(rows), "ghost_20100101.zip", 2011, "2011.01.01", "GH", "p/ghost.zip", "s", None, False, 0))
     spark.createDataFrame(rows, CAT_SCHEMA).write.parquet(f"{root}/feed_catalog.parquet")
-    state = f"{scratch}/state"
-    first = {r["index"]: r for r in PA.historical_archive(spark, root, state_root=state).collect()}
-    ghost = first[len(rows) - 1]
-    assert ghost.succeeded is False and ghost.error_message == "missing stop_times" and ghost.stops_processed == 0
-    ok = [r for i, r in first.items() if i < len(rows) - 1]
-    assert all(r.succeeded and r.stops_processed == 1 and r.processed and r.stops_count > 0 for r in ok)
-    second = PA.historical_archive(spark, root, state_root=state).collect()
-    assert all(r.succeeded is None or r["index"] == len(rows) - 1 for r in second)
-    assert [r for r in second if r["index"] == len(rows) - 1][0].succeeded is False
-    layers = spark.read.parquet(f"{state}/layers/stops")
-    assert layers.select("run_id").distinct().count() == 1
+    return root
+
+
+def test_archive_second_run_processes_nothing(spark, archive_root):
+    state = f"{archive_root}/state"
+    first = PA.historical_archive(spark, archive_root, state_root=state).collect()
+    ghost = [r for r in first if r.operator == "GH"][0]
+    assert ghost.succeeded is False and ghost.error_message == "missing stop_times" and ghost.stops_processed == 1
+    ok = [r for r in first if r.operator != "GH"]
+    assert all(r.succeeded and r.error_message == "" and r.stops_processed == 1 and r.processed for r in ok)
+    assert all(r.stops_count > 0 for r in ok)
+    second = PA.historical_archive(spark, archive_root, state_root=state).collect()
+    assert len(second) == len(first) and all(r.succeeded is None and r.processed for r in second)
+    assert spark.read.parquet(f"{state}/layers/stops").select("run_id").distinct().count() == 1
+
+
+def test_archive_stopped_before_its_status_is_saved(spark, archive_root):
+    state = f"{archive_root}/state"
+    tables = {t: spark.read.parquet(f"{archive_root}/{t}.parquet") for t in PA.GTFS_TABLES}
+    pending = C.pending_feeds(spark.read.parquet(f"{archive_root}/feed_catalog.parquet").select(*C.CATALOG_COLUMNS))
+    PA.archive_feeds(spark, pending, tables, state)  # the layers are written, then the run ends
+    done = PA.historical_archive(spark, archive_root, state_root=state)
+    stops = spark.read.parquet(f"{state}/layers/stops")
+    assert stops.count() == stops.select("feed_id", "stop_id").distinct().count() == done.agg(F.sum("stops_count")).first()[0]
