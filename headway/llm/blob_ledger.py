@@ -84,7 +84,8 @@ def scan(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     found = F.flatten(F.array_compact(F.array(*[parts(i, r) for i, r in enumerate(rules)])))
     rows = blobs.select("blob", F.posexplode(found).alias("at", "part")).select("blob", "at", "part.*")
     so_far = Window.partitionBy("blob", "rule").orderBy("at")
-    ends = rows.withColumn("end", F.sum(F.col("gap") + F.col("hit")).over(so_far))
+    # repeated rows hold a text twice; its matches count once
+    ends = rows.distinct().withColumn("end", F.sum(F.col("gap") + F.col("hit")).over(so_far))
     return ends.where("long_enough").select("blob", "rule", (F.col("end") - F.col("hit")).alias("start"), "end")
 
 

@@ -52,9 +52,10 @@ def fit(found: list[np.ndarray], grades: np.ndarray, rounds: int = 300, penalty:
     """Maximum-likelihood fit by gradient steps with momentum and per-weight scaling.
 
     After each step weights shrink towards zero, so that only telling words
-    keep one and long texts gather no noise.  Buckets in fewer than ``MIN_DOCUMENTS`` texts keep weight zero.  Thresholds
-    are kept in order as a first value and positive gaps.  Without rows, or
-    with one grade only, all texts get the same probabilities.
+    keep one and long texts gather no noise.  Buckets in fewer than
+    ``MIN_DOCUMENTS`` texts keep weight zero.  Thresholds are kept in order as a
+    first value and positive gaps.  Without rows, or with one grade only, all
+    texts get the same probabilities.
     """
     top = max(1, int(grades.max(initial=0)))
     flat = np.concatenate(found) if found else np.zeros(0, "int32")

@@ -67,3 +67,11 @@ def test_classifier_scores_odd_rows(spark, odd_docs):
     scored = ordinal.score_documents(odd_docs, ordinal.train(odd_docs, nobody))
     assert scored.count() == odd_docs.count()
     assert scored.where(F.col("top_grade_chance").isNull()).count() == 0
+
+
+def test_repeated_rows_have_the_same_secrets(spark):
+    # made-up credentials
+    text = "password = hunter22 and later token: abcdef123 in one text"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
+    for r in blob_ledger.secret_spans(docs).collect():
+        assert [text[s["start"] : s["end"]] for s in r["spans"]] == ["password = hunter22", "token: abcdef123"]
