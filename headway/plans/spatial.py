@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway import config
@@ -19,8 +19,10 @@ from headway.operators import layers as L
 from headway.operators import proximity as X
 from headway.operators import shapes as G
 from headway.operators.catalog import catalog_feed_keys
+from headway.operators.outlines import geojson_polygons
 from headway.operators.schedule import ROUTE, weekday_calendar
 from headway.plans.timetable import Timetable
+from headway.session import new_run_folder
 from headway.sources.tables import Feeds, read_table
 
 HF_STOP_COLUMNS = [
@@ -174,27 +176,69 @@ def major_stops_of(transfer: DataFrame, stations: DataFrame) -> DataFrame:
     return bus.unionByName(rail)
 
 
-def major_stops(spark: SparkSession, root: str) -> DataFrame:
-    """High-frequency bus transfer stops and eligible stations as one point layer."""
-    net = Network.read(spark, root)
-    return major_stops_of(net.transfer_stops, read_table(spark, root, "stations"))
+def _disc_rings(stops: DataFrame, radius: float, sides: int) -> DataFrame:
+    """Located stops with projected ``x``, ``y`` and the ``ring`` around them."""
+    x, y = project("lon", "lat")
+    located = stops.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).withColumns({"x": x, "y": y})
+    return located.withColumn("ring", L.disc_ring(F.col("x"), F.col("y"), radius, sides))
+
+
+def _write_features(rows: DataFrame, geometry: Column, path: str) -> None:
+    """Write one GeoJSON feature a line, with all columns but the geometry's as properties."""
+    properties = F.struct(*[c for c in rows.columns if c not in ("lon", "lat", "geometry", "key")])
+    feature = F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"), properties.alias("properties"))
+    rows.select(F.to_json(feature).alias("value")).write.mode("overwrite").text(path)
+
+
+def write_major_stop_layers(
+    stops: DataFrame, target: str, radius: float = config.HALF_MILE, sides: int = config.RING_SIDES
+) -> None:
+    """Write located stops as GeoJSON points, and the discs around them as GeoJSON polygons.
+
+    Both layers hold one feature a line, in longitude and latitude.  Stops at
+    the same place share the work for their disc.
+    """
+    point = F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates"))
+    located = stops.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    _write_features(located, point, f"{target}/points")
+    places = _disc_rings(located.select("lon", "lat").distinct(), radius, sides)
+    rings = places.select(F.struct("lon", "lat").alias("key"), F.lit(0).alias("place"), F.col("ring").alias("points"))
+    discs = located.withColumn("key", F.struct("lon", "lat")).join(geojson_polygons(rings), "key")
+    shape = F.from_json("geometry", "type string, coordinates array<array<array<double>>>")
+    _write_features(discs, shape, f"{target}/discs")
+
+
+def major_stops(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """High-frequency bus transfer stops and eligible stations as one point layer.
+
+    The points and the half-mile discs around them are also written as
+    GeoJSON under ``out_root``, by default a fresh folder in the shared work
+    folder.
+    """
+    target = out_root or new_run_folder(spark, "major_stops")
+    rows = major_stop_rows(spark, root)
+    rows.write.mode("overwrite").parquet(f"{target}/table")
+    stops = spark.read.schema(rows.schema).parquet(f"{target}/table")
+    write_major_stop_layers(stops, target)
+    return stops
+
+
+def major_stop_rows(spark: SparkSession, root: str) -> DataFrame:
+    return major_stops_of(Network.read(spark, root).transfer_stops, read_table(spark, root, "stations"))
 
 
 def major_stop_buffers(
     spark: SparkSession, root: str, radius: float = config.HALF_MILE, sides: int = config.RING_SIDES
 ) -> DataFrame:
     """Half-mile ring around each major stop, keeping its identifiers."""
-    m = major_stops(spark, root).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    x, y = project("lon", "lat")
-    m = m.withColumns({"x": x, "y": y})
-    return m.select(
+    return _disc_rings(major_stop_rows(spark, root), radius, sides).select(
         "agency_stop_id",
         "stop_name_or_id",
         "system_type",
         "x",
         "y",
         F.lit(float(radius)).alias("radius_m"),
-        L.disc_ring(F.col("x"), F.col("y"), radius, sides).alias("ring"),
+        "ring",
         F.lit(L.ring_area(radius, sides)).alias("area_m2"),
     )
 
