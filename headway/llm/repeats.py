@@ -141,11 +141,11 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 
     # Parts whose shared bytes are found nowhere else hold no repeated window.
     alike = store(parts.join(repeated(parts, "core"), "core").drop("core"), "run-parts")
-    same = repeated(alike, "bytes")
-    equal_parts = alike.where("undecided").join(same, "bytes")
-    mixed = alike.join(same.withColumn("equal", F.lit(True)), "bytes", "left").where(
-        "count > 1 or equal is null"
-    ).select("no", "first", "count", (F.col("undecided") & F.col("equal").isNull()).alias("undecided"))
+    equal_parts = alike.where("undecided").join(repeated(alike, "bytes"), "bytes")
+    # One of several equal parts still speaks for them: its windows may lie in parts cut elsewhere.
+    mixed = alike.groupBy("bytes").agg(
+        F.count("*").alias("n"), F.min(F.struct("no", "first", "count", "undecided")).alias("one")
+    ).select("one.no", "one.first", "one.count", (F.col("one.undecided") & (F.col("n") == 1)).alias("undecided"))
     windows = store(_rows_of(
         _per_text(long_texts.select("no", "utf8"), mixed, "parts"), "parts",
         lambda t, r: ((a, _digest(t[a : a + window], 0), r["undecided"])

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from headway.llm.repeats import remove_repeats
+from headway.llm.repeats import PART_WINDOWS, remove_repeats, window_runs
 
 
 def brute(texts, window):
@@ -32,5 +32,21 @@ def test_equals_check_of_every_window(spark):
         assert (*got[i][:3], bytes(got[i][3])) == expected, i
 
 
+def test_window_alone_in_equal_parts_and_inside_a_larger_one(spark):
+    pick, texts = random.Random(5), []
+    for _ in range(60):
+        text = bytes(pick.choices(b"abcdefgh", k=900))
+        for first, count, place, *_ in window_runs(text, 200)[1:-1]:
+            last = first + count - 1
+            if count > 8 and (first + place - last) % PART_WINDOWS == PART_WINDOWS - 1:
+                # the first two differ before the run's last window, the third right after it
+                texts += [text[:at] + b"-" + text[at + 1 :] for at in (last - 2, last - 5, last + 200)]
+    assert texts
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: tuple(r)[1:] for r in remove_repeats(docs, window=200).collect()}
+    for i, expected in enumerate(brute(texts, 200)):
+        assert (*got[i][:3], bytes(got[i][3])) == expected, i
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
