@@ -26,10 +26,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the least ``doc_id``."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: the one with the least ``doc_id``.
+
+    Rows are told apart by a number of their own, so texts that share a
+    ``doc_id`` or have none are grouped by their words alone.
+    """
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = (
+        groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+        .groupBy("component_id").agg(least.alias("least")).select("least._row")
+    )
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +56,11 @@ def source_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces of the mixture with their places in training sequences."""
-    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
+    # As text, since pandas rounds large whole numbers in a column that also holds nulls.
+    packed = pack_documents(
+        docs.withColumn("doc_id", F.col("doc_id").cast("string")), f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+    )
+    return packed.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 STAGES = [

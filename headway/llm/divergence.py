@@ -151,11 +151,12 @@ def judge(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that :func:`judge` keeps, all their columns unchanged.
 
-    Rows with a null ``doc_id`` cannot be told apart and go; rows that repeat
-    a ``doc_id`` stay if any of them is kept.
+    Every row is judged by its own text, whatever its ``doc_id``: rows without
+    one, or with one that other texts share, stay if they are good.
     """
-    kept = judge(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    # The whole row takes the place of its id, so that no verdict has to find its row again.
+    rows = docs.select(F.struct("*").alias("doc_id"), "lang", "text")
+    return judge(rows).where("kept").select("doc_id.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Every corpus operator and pipeline stage on odd rows: nulls, empty and long texts, repeats, clashing columns."""
 
+import random
+from collections import Counter
+
 import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +60,23 @@ def test_stages_take_odd_and_empty_tables(spark, odd_docs, name, stage):
         assert name == "packing" or out.columns == docs.columns
 
 
+def test_good_texts_stay_whatever_their_id(spark):
+    pick = random.Random(6)
+    texts = [" ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(6)]
+    ids = [None, None, 1, 1, 2, 3]
+    table = [(i, t, "xx") for i, t in zip(ids, texts)] + [(None, texts[5], "xx"), (0, texts[4], "xx"), (1, "short", "xx")]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string")
+    good = corpus_pipeline.quality_rules(spark, docs, "")
+    assert Counter(map(tuple, good.collect())) == Counter(table[:-1])
+    single = corpus_pipeline.near_duplicates(spark, good, "")
+    assert Counter(map(tuple, single.collect())) == Counter([*table[:4], table[5], table[7]])
+
+
+def test_packing_keeps_large_ids_beside_missing_ones(spark):
+    docs = spark.createDataFrame([((1 << 60) + 1, "one"), (None, "two")], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in corpus_pipeline.packed_sequences(spark, docs, "").collect()} == {(1 << 60) + 1, None}
+
+
 def test_repeated_rows_share_a_group(odd_docs):
     got = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicate_groups(odd_docs).collect()}
     assert got[0] == got[1] == got[2] == 0 and got[3] == got[4] == 3 and got[6] == got[7] == 6
