@@ -147,14 +147,14 @@ def nearest_by_product(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def whole_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id`` and ``vector``: every component times ``scale``, rounded down.
+def whole_vectors(embeddings: DataFrame, scale: int = 1024, *others: Column) -> DataFrame:
+    """``vec_id``, ``others`` and ``vector``: every component times ``scale``, rounded down.
 
     Vectors that are null, or hold a null or non-finite component, are null.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    return embeddings.select("vec_id", F.when(finite, whole).alias("vector"))
+    return embeddings.select("vec_id", *others, F.when(finite, whole).alias("vector"))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
