@@ -30,7 +30,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _BLOCK_BYTES = 4_000_000
-_QUERY_BYTES = 1_000_000
+_BLOCK_TOKENS = 250_000
+_QUERY_BYTES = 250_000
 _REMEMBERED_WORDS = 700_000
 
 # Every way to put a token together from two others.
@@ -194,51 +195,59 @@ def _blocks(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.
         yield batch.slice(first, last - first)
 
 
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
+def _encoded(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and ``ids`` of rows of ``doc_id`` and ``text``."""
+    codec = _byte_pairs(ranks_path)
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        for block in _blocks(batch, lengths, _BLOCK_BYTES):
+            found = codec.encode([text or "" for text in block["text"].to_pylist()])
+            offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype("int32")
+            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), dtype="<i4"))
+            yield pa.RecordBatch.from_arrays([block["doc_id"], ids], ["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """The given rows of ``doc_id`` and ``ids`` with ``decoded``."""
+    codec = _byte_pairs(ranks_path)
+    for batch in batches:
+        lengths = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy(zero_copy_only=False)
+        for block in _blocks(batch, lengths, _BLOCK_TOKENS):
+            sizes = pc.fill_null(pc.list_value_length(block["ids"]), 0).to_numpy(zero_copy_only=False)
+            spelled = codec.decode(block["ids"].flatten().to_numpy(zero_copy_only=False), sizes)
+            yield pa.RecordBatch.from_arrays([*block.columns, pa.array(spelled, pa.binary())], [*block.schema.names, "decoded"])
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text, special tokens' names being ordinary text.
 
     ``ranks_path`` names a file of base64 tokens and ranks that every worker
     can read.  A null text is empty and has no tokens.  Repeated rows are
-    kept; columns other than ``doc_id`` and ``text`` play no part.
+    kept; columns other than ``doc_id`` and ``text`` play no part.  With
+    ``decode``, the ids are also turned back into bytes, as by
+    :func:`decode_tokens` but in the same pass.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _byte_pairs(ranks_path)
-        for batch in batches:
-            lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-            for block in _blocks(batch, lengths, _BLOCK_BYTES):
-                found = codec.encode([text or "" for text in block["text"].to_pylist()])
-                offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype("int32")
-                ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), dtype="<i4"))
-                yield pa.RecordBatch.from_arrays([block["doc_id"], ids], ["doc_id", "ids"])
+        encoded = _encoded(batches, ranks_path)
+        return _decoded(encoded, ranks_path) if decode else encoded
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(encode, f"doc_id {key}, ids array<int>")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(encode, schema + ", decoded binary" * decode)
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Adds ``decoded``, the bytes that ``ids`` stand for; null ids give no bytes.
+    """``doc_id``, ``ids`` and ``decoded``, the bytes that the ids stand for; null ids give no bytes.
 
-    Ids must be in the vocabulary: one that is not adds nothing.
+    An id that is not in the vocabulary adds nothing.
     """
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _byte_pairs(ranks_path)
-        for batch in batches:
-            lengths = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy(zero_copy_only=False)
-            for block in _blocks(batch, lengths, _BLOCK_BYTES // 4):
-                sizes = pc.fill_null(pc.list_value_length(block["ids"]), 0).to_numpy(zero_copy_only=False)
-                spelled = codec.decode(block["ids"].flatten().to_numpy(zero_copy_only=False), sizes)
-                yield pa.RecordBatch.from_arrays([*block.columns, pa.array(spelled, pa.binary())], [*block.schema.names, "decoded"])
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.select("doc_id", "ids").schema)
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"{schema}, decoded binary")
+    schema = f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary"
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, ranks_path), schema)
 
 
 def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Number and checksum of every document's token ids, and the checksum of the text decoded from them."""
-    ranks_path = f"{os.environ['TOKENIZER_DIR']}/{RANKS_FILE}"
-    tokens = decode_tokens(encode_texts(documents(spark, folder), ranks_path), ranks_path)
+    tokens = encode_texts(documents(spark, folder), f"{os.environ['TOKENIZER_DIR']}/{RANKS_FILE}", decode=True)
     return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -25,7 +25,7 @@ def test_tokens_equal_tiktoken(spark, ranks_path):
     ]
     rows = [(i % 300, text, "own") for i, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
-    got = byte_pairs.decode_tokens(byte_pairs.encode_texts(docs, ranks_path), ranks_path).collect()
+    got = byte_pairs.encode_texts(docs, ranks_path, decode=True).collect()
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     known = tiktoken.Encoding("own", pat_str=byte_pairs.WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
