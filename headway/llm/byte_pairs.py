@@ -31,8 +31,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 
 _BLOCK_BYTES = 4_000_000
 _BLOCK_TOKENS = 250_000
-_QUERY_BYTES = 250_000
-_REMEMBERED_WORDS = 700_000
+_QUERY_BYTES = 1_000_000
+_REMEMBERED_WORDS = 1_200_000
 
 # Every way to put a token together from two others.
 MERGES_SQL = """
@@ -43,34 +43,41 @@ join vocabulary first on first.hex = left(whole.hex, whole.cut)
 join vocabulary second on second.hex = substring(whole.hex, whole.cut + 1)
 """
 
-# Each step merges the pair of least rank in every word, from the left, wherever it occurs: a merge never
-# brings about a pair of lower rank, because tokens are ranked in the order in which they were merged.
-# In a run of overlapping pairs every other one merges.
+# Each step merges the pair of least rank in every word, wherever it occurs: a merge never brings about a pair
+# of lower rank, because tokens are ranked in the order in which they were merged.  In a run of overlapping
+# pairs every other one merges, from the left.  Seats number the tokens of all unfinished words, so that one order
+# serves every word; the last token of a word has no pair, which keeps runs within words.
 MERGE_WORDS_SQL = """
 with recursive parts(word, seat, token, joined, final) as (
     select word, seat, token, joined, false
-    from (select *, lead(token) over (partition by word order by seat) as following from word_bytes)
+    from (
+        select word, seat, token, if(lead(word) over line = word, lead(token) over line, null) as following
+        from word_bytes
+        window line as (order by seat)
+    )
     left join merges using (token, following)
     union all
     select word, seat, token, merges.joined, best is null
     from (
-        select word, token, best, row_number() over line as seat, lead(token) over line as following
+        select word, token, best, (row_number() over line)::int as seat,
+            if(lead(word) over line = word, lead(token) over line, null) as following
         from (
-            select word, seat, best,
-                if(least and (seat - coalesce(max(if(least, null, seat)) over upto, 0)) % 2 = 1, joined, token) as token,
-                coalesce(lag(least) over line, false)
-                    and (seat - 1 - coalesce(max(if(least, null, seat)) over before, 0)) % 2 = 1 as absorbed
+            select word, seat, best, if(least and (seat - run) % 2 = 0, joined, token) as token,
+                follows and (seat - run) % 2 = 1 as absorbed
             from (
-                select *, coalesce(joined = best, false) as least
-                from parts join (select word, min(joined) as best from parts where not final group by word) using (word)
-                where not final
+                select *, coalesce(lag(least) over line, false) as follows,
+                    coalesce(max(if(least, null, seat)) over before, 0) + 1 as run
+                from (
+                    select *, coalesce(joined = best, false) as least
+                    from parts join (select word, min(joined) as best from parts where not final group by word) using (word)
+                    where not final
+                )
+                window line as (order by seat),
+                    before as (order by seat rows between unbounded preceding and 1 preceding)
             )
-            window line as (partition by word order by seat),
-                upto as (partition by word order by seat rows unbounded preceding),
-                before as (partition by word order by seat rows between unbounded preceding and 1 preceding)
         )
         where not absorbed
-        window line as (partition by word order by seat)
+        window line as (order by best is null, seat)
     )
     left join merges using (token, following)
 )
@@ -133,10 +140,9 @@ class BytePairs:
         for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(words)]):
             sizes = np.array([len(b) for b in spelled[first:last]])
             letters = np.frombuffer(b"".join(spelled[first:last]), dtype="uint8")
-            starts = np.cumsum(sizes) - sizes
             self._db.register("word_bytes", pa.table({
                 "word": np.repeat(np.arange(len(sizes), dtype="int32"), sizes),
-                "seat": np.arange(1, len(letters) + 1) - np.repeat(starts, sizes),
+                "seat": np.arange(1, len(letters) + 1, dtype="int32"),
                 "token": self._byte_ids[letters],
             }))
             merged = self._db.sql(MERGE_WORDS_SQL).to_arrow_table()
