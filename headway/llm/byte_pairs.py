@@ -32,7 +32,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _BLOCK_BYTES = 4_000_000
 _BLOCK_TOKENS = 250_000
 _QUERY_BYTES = 1_000_000
-_REMEMBERED_WORDS = 1_200_000
+_REMEMBERED_WORDS = 2_000_000
 
 # Every way to put a token together from two others.
 MERGES_SQL = """
@@ -151,7 +151,7 @@ class BytePairs:
             yield from (ids[a:b] for a, b in zip([0, *bounds[:-1].tolist()], bounds.tolist()))
 
     def _learn(self, words: Iterable[str]) -> None:
-        new = sorted({*words} - self._word_ids.keys())
+        new = list({*words} - self._word_ids.keys())
         if new:
             self._word_ids.update(zip(new, self._merge(new)))
 
