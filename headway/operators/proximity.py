@@ -21,11 +21,11 @@ from headway.operators.shapes import distance_to_segments
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
 
-def _cells(df: DataFrame, radius: float) -> DataFrame:
+def cells(df: DataFrame, radius: float) -> DataFrame:
     return df.withColumn("cx", F.floor(F.col("x") / radius)).withColumn("cy", F.floor(F.col("y") / radius))
 
 
-def _block(df: DataFrame) -> DataFrame:
+def block(df: DataFrame) -> DataFrame:
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS])
     return (
         df.withColumn("o", F.explode(offsets))
@@ -52,9 +52,9 @@ def neighbour_counts(
     ``group_keys`` with ``n_rows`` (sum of neighbour weights) and
     ``n_distinct`` (distinct values of ``distinct_of`` among neighbours).
     """
-    left = _cells(points, radius).alias("l")
+    left = cells(points, radius).alias("l")
     right_cols = list(dict.fromkeys([*partition_keys, *group_keys, *distinct_of, "x", "y", "w"]))
-    right = _block(_cells(points.select(*right_cols), radius)).alias("r")
+    right = block(cells(points.select(*right_cols), radius)).alias("r")
     on = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in [*partition_keys, "cx", "cy"]]
     cond = on[0]
     for c in on[1:]:

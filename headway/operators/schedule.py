@@ -49,16 +49,13 @@ def weekday_calendar(calendar: DataFrame, days: Sequence[str] = WEEKDAYS) -> Dat
     return calendar.where(cond)
 
 
-def _period_column(t: Column, peaks: Sequence[tuple[str, int, int]]) -> Column:
-    ordered = sorted(peaks, key=lambda p: p[1])
-    for a, b in zip(ordered, ordered[1:]):
-        if b[1] < a[2]:
-            raise ValueError(f"peak windows overlap: {a} and {b}")
-    expr = None
-    for name, lo, hi in peaks:
-        cond = (t > F.lit(lo)) & (t < F.lit(hi))
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
+def in_periods(visits: DataFrame, periods: Sequence[tuple[str, int, int]], time: str = "arrival_s") -> DataFrame:
+    """Visits strictly inside a period, tagged with its name; one in several periods comes once for each."""
+    inside = [F.when((F.col(time) > lo) & (F.col(time) < hi), F.lit(name)) for name, lo, hi in periods]
+    ordered = sorted(periods, key=lambda p: p[1])
+    if all(a[2] <= b[1] for a, b in zip(ordered, ordered[1:])):
+        return visits.withColumn("period", F.coalesce(*inside)).where("period is not null")
+    return visits.withColumn("period", F.explode(F.array_compact(F.array(*inside))))
 
 
 def trip_patterns(
@@ -96,9 +93,7 @@ def peak_visits(
         {"arrival_s": wrap_day(service_seconds("arrival_time"))},
         ["feed_id", "trip_id", "stop_id", "stop_sequence"],
     )
-    visits = timed.withColumn("period", _period_column(F.col("arrival_s"), peaks)).where(
-        F.col("period").isNotNull()
-    )
+    visits = in_periods(timed, peaks)
     patterns = trip_patterns(trips, routes, calendar, route_types)
     known_stops = stops.select("feed_id", "stop_id")
     return (
@@ -199,6 +194,25 @@ def nearly_qualifying_routes(kept_patterns: DataFrame) -> DataFrame:
     return m.where(F.col("avg_am_headway").isNull() != F.col("avg_pm_headway").isNull())
 
 
+def frequency_by_period(headways: DataFrame, below: int = config.HF_HEADWAY_BELOW) -> DataFrame:
+    """Per route and period of ``headways``: patterns, frequent patterns, and whether the route is high-frequency then.
+
+    ``meets`` is true when frequent patterns run both ways or loop;
+    ``headway`` is their unrounded mean headway.
+    """
+    key = [*ROUTE, "period"]
+    frequent = pattern_headways(high_frequency_stops(headways, below))
+    kept = both_directions_or_loop(frequent).select(*key, F.lit(2).alias("kind"), "headway")
+    rows = (
+        pattern_headways(headways).select(*key, F.lit(0).alias("kind"), "headway")
+        .unionByName(frequent.select(*key, F.lit(1).alias("kind"), "headway")).unionByName(kept)
+    )
+    return rows.groupBy(*key).agg(
+        F.count_if(F.col("kind") == 0).alias("patterns"), F.count_if(F.col("kind") == 1).alias("frequent_patterns"),
+        F.bool_or(F.col("kind") == 2).alias("meets"), F.avg(F.when(F.col("kind") == 2, F.col("headway"))).alias("headway"),
+    )
+
+
 def non_qualifying_routes(all_patterns: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Peak bus routes that do not qualify, with means over all their peak patterns."""
     return _period_means(all_patterns, ROUTE).join(qualifying.select(*ROUTE), ROUTE, "left_anti")

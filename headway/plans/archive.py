@@ -17,10 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.functions.text import strip_zip
 from headway.operators import archive as A
 from headway.operators import catalog as C
 from headway.operators import history as H
+from headway.operators import reach
 from headway.operators import shapes as G
+from headway.operators.counties import county_service
 from headway.plans.timetable import Timetable
 from headway.session import new_run_folder
 from headway.sinks.snapshots import read_latest, write_snapshot
@@ -106,7 +109,7 @@ def load_gtfs_feeds(spark: SparkSession, root: str, out_root: str | None = None)
     tables = _tables(spark, root)
     target = out_root or new_run_folder(spark, "typed_feeds")
     for name, df in A.typed_tables(tables).items():
-        df.write.mode("overwrite").partitionBy("feed_id").parquet(f"{target}/{name}")
+        df.hint("rebalance", "feed_id").write.mode("overwrite").partitionBy("feed_id").parquet(f"{target}/{name}")
     return A.table_row_counts(tables)
 
 
@@ -140,6 +143,20 @@ def archive_coverage(spark: SparkSession, root: str) -> DataFrame:
     return H.archive_coverage(read_table(spark, root, "feed_catalog"), service_dates(spark, root))
 
 
+def county_service_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Operators, served stops and weekday visits of every county and year."""
+    t = _tables(spark, root)
+    feeds = C.first_feed_per_operator_year(read_table(spark, root, "feed_catalog")).where(F.col("filename").endswith(".zip"))
+    named = feeds.select(strip_zip("filename").alias("feed_id"), "operator", "year")
+    return county_service(named, t["stop_times"], t["trips"], t["calendar"], t["stops"], read_table(spark, root, "counties"))
+
+
+def reachable_stops(spark: SparkSession, root: str) -> DataFrame:
+    """Stops reached within an hour on a weekday morning from each feed's busiest stop."""
+    f = Feeds.read(spark, root)
+    return reach.reachable_stops(f.stop_times, f.trips, f.calendar, f.stops)
+
+
 def feed_outcomes(pending: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Success flag and reason per pending feed: the first core table without rows fails it."""
     out = pending.select("index", "feed_id")
@@ -196,11 +213,15 @@ def archive_feeds(spark: SparkSession, pending: DataFrame, tables: dict[str, Dat
         schemas[name] = out.schema
         folders[name], finished = _run_folder(spark, f"{state_root}/layers/{name}", run_id)
         if not finished:
-            out.drop("run_id").write.partitionBy("year", "operator").parquet(folders[name])
+            # Few files for each operator-year: rows are gathered by folder, and only large folders are split.
+            gathered = out.drop("run_id").hint("rebalance", "year", "operator")
+            gathered.write.partitionBy("year", "operator").parquet(folders[name])
     counts = None
     for name, col in (("stops", "stops_count"), ("hops", "hops_count")):
         written = spark.read.schema(schemas[name]).option("basePath", f"{state_root}/layers/{name}").parquet(folders[name])
-        c = written.groupBy("feed_id").agg(F.count(F.lit(1)).alias(col))
+        # A feed pending in two operator-years lies in both folders; each copy is the whole layer.
+        copies = written.groupBy("feed_id", "year", "operator").agg(F.count(F.lit(1)).alias(col))
+        c = copies.groupBy("feed_id").agg(F.max(col).alias(col))
         counts = c if counts is None else counts.join(c, "feed_id", "full")
     return outcomes.join(counts, "feed_id", "left").select(
         "index",

@@ -17,9 +17,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway import config
 from headway.operators import schedule as S
+from headway.session import stored
 from headway.sources.tables import Feeds
 
 
@@ -196,3 +198,20 @@ def peak_listing(spark: SparkSession, root: str) -> DataFrame:
 def route_stop_lists(spark: SparkSession, root: str) -> DataFrame:
     """Ordered distinct stops of each high-frequency pattern."""
     return Timetable.read(spark, root).route_stop_lists
+
+
+def frequency_by_window(spark: SparkSession, root: str, hours: int = 4) -> DataFrame:
+    """Whether each bus route is high-frequency in the ``hours`` after every full hour of the day.
+
+    Windows overlap, and a visit counts in each one that holds it; repeated
+    visits are dropped before they are dealt to windows.  As in the peaks,
+    both ends and the last minute are left out.
+    """
+    f = Feeds.read(spark, root)
+    day = S.peak_visits(f.stop_times, f.trips, f.routes, f.calendar, f.stops, peaks=(("day", -1, 86400),))
+    windows = [(str(h), 3600 * h, 3600 * (h + hours) - 60) for h in range(25 - hours)]
+    visits = S.in_periods(S.distinct_peak_visits(day).drop("period"), windows)
+    routes = S.frequency_by_period(stored(S.stop_headways(visits), "window-headways"))
+    return routes.select(
+        *S.ROUTE, F.col("period").cast("int").alias("window_start"), "patterns", "frequent_patterns", "meets", "headway"
+    )
