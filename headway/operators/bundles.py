@@ -60,6 +60,18 @@ def unpack_feeds(archives: DataFrame) -> DataFrame:
     )
 
 
+def _file_records(feed: zipfile.ZipFile, file: str, columns: list[str]) -> Iterator[list[list[str | None]]]:
+    """The records of a feed's text file in blocks, with the fields of ``columns`` bound by header name."""
+    for name in [n for n in feed.namelist() if n.rsplit("/", 1)[-1] == file][:1]:
+        csv.field_size_limit(1 << 30)
+        with io.TextIOWrapper(feed.open(name), "utf-8-sig", "replace", newline="") as text:
+            rows = csv.reader(text)
+            header = {c.strip(): i for i, c in enumerate(next(rows, []))}
+            places = [header.get(c, -1) for c in columns]
+            for some in batched(filter(None, rows), _RECORDS):
+                yield [[r[i] or None if 0 <= i < len(r) else None for i in places] for r in some]
+
+
 def feed_records(feeds: DataFrame, file: str, columns: list[str]) -> DataFrame:
     """The records of one text file of every feed: its key and ``columns`` as text, bound by header name.
 
@@ -69,26 +81,59 @@ def feed_records(feeds: DataFrame, file: str, columns: list[str]) -> DataFrame:
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        csv.field_size_limit(1 << 30)
         for batch in batches:
             for archive_id, feed_path, feed in zip(batch["archive_id"], batch["feed_path"], batch["feed"]):
-                content = zipfile.ZipFile(io.BytesIO(feed))
-                for name in [n for n in content.namelist() if n.rsplit("/", 1)[-1] == file][:1]:
-                    with io.TextIOWrapper(content.open(name), "utf-8-sig", "replace", newline="") as text:
-                        rows = csv.reader(text)
-                        header = {c.strip(): i for i, c in enumerate(next(rows, []))}
-                        places = [header.get(c, -1) for c in columns]
-                        for some in batched(filter(None, rows), _RECORDS):
-                            yield pd.DataFrame(
-                                [(archive_id, feed_path, *[r[i] or None if 0 <= i < len(r) else None for i in places])
-                                 for r in some],
-                                columns=[*FEED_KEY, *columns],
-                            )
+                for records in _file_records(zipfile.ZipFile(io.BytesIO(feed)), file, columns):
+                    yield pd.DataFrame([(archive_id, feed_path, *r) for r in records], columns=[*FEED_KEY, *columns])
 
     schema = ", ".join(["archive_id long", "feed_path string", *[f"{c} string" for c in columns]])
     return feeds.where("error is null").select(*FEED_KEY, "feed").mapInPandas(parse, schema)
 
 
+# The columns of the timetable files and their types.
+FILE_COLUMNS = {
+    "stop_times": {"trip_id": "string", "arrival_time": "string", "departure_time": "string", "stop_id": "string",
+                   "stop_sequence": "int"},
+    "trips": {"route_id": "string", "service_id": "string", "trip_id": "string", "trip_headsign": "string",
+              "direction_id": "int", "shape_id": "string"},
+    "routes": {"route_id": "string", "agency_id": "string", "route_short_name": "string", "route_long_name": "string",
+               "route_type": "int"},
+    "stops": {"stop_id": "string", "stop_name": "string", "stop_lat": "double", "stop_lon": "double"},
+    "calendar": {"service_id": "string", **dict.fromkeys(
+        ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"), "int"
+    ), "start_date": "string", "end_date": "string"},
+    "shapes": {"shape_id": "string", "shape_pt_lat": "double", "shape_pt_lon": "double", "shape_pt_sequence": "int"},
+}
+
+
+def timetable_records(feeds: DataFrame) -> DataFrame:
+    """The records of all timetable files of every readable feed, each feed being opened once.
+
+    ``file`` names the table and ``fields`` holds the record's text in the
+    order of ``FILE_COLUMNS``.
+    """
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for archive_id, feed_path, feed in zip(batch["archive_id"], batch["feed_path"], batch["feed"]):
+                content = zipfile.ZipFile(io.BytesIO(feed))
+                for file, columns in FILE_COLUMNS.items():
+                    for records in _file_records(content, f"{file}.txt", list(columns)):
+                        yield pd.DataFrame(
+                            {"archive_id": archive_id, "feed_path": feed_path, "file": file, "fields": records}
+                        )
+
+    return feeds.where("error is null").select(*FEED_KEY, "feed").mapInPandas(
+        parse, "archive_id long, feed_path string, file string, fields array<string>"
+    )
+
+
+def typed_table(records: DataFrame, file: str) -> DataFrame:
+    """One table of :func:`timetable_records`, keyed by ``feed_id``; values that do not fit their type are null."""
+    columns = [F.get("fields", F.lit(i)).try_cast(kind).alias(c) for i, (c, kind) in enumerate(FILE_COLUMNS[file].items())]
+    return records.where(F.col("file") == file).select(F.concat_ws("/", *FEED_KEY).alias("feed_id"), *columns)
+
+
 def bundled_visits(feeds: DataFrame) -> DataFrame:
     """Every visit of the readable feeds with its trip and stop; nulls where either is missing."""
     visits = feed_records(

@@ -12,9 +12,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.geo import project
-from headway.functions.text import direction_name
+from headway.functions.text import direction_name, feed_agency
 from headway.operators.schedule import weekday_calendar
 from headway.operators.shapes import shape_lines
+from headway.sources.tables import GTFS_TABLES, Feeds
+
+
+# Stands between a feed's id and its own ids in the tables of one merged feed.
+_JOINT = "\x1f"
+_SCOPED_IDS = ("trip_id", "stop_id", "route_id", "service_id")
+
+
+def one_merged_feed(feeds: Feeds) -> Feeds:
+    """All feeds as a single one whose ids carry the feed they come from."""
+
+    def merged(table: DataFrame) -> DataFrame:
+        scoped = {c: F.concat("feed_id", F.lit(_JOINT), c) for c in _SCOPED_IDS if c in table.columns}
+        if "agency_id" in table.columns:
+            scoped["agency_id"] = F.coalesce("agency_id", feed_agency("feed_id"))
+        return table.withColumns({**scoped, "feed_id": F.lit("all")})
+
+    tables = {t: merged(feeds.table(t)) for t in GTFS_TABLES if t != "shapes"}
+    return Feeds(**tables, shapes=feeds.shapes)
+
+
+def in_own_feeds(review: DataFrame) -> DataFrame:
+    """Review rows of the merged feed under the feed and route id that they came with."""
+    feed = F.substring_index("route_id", _JOINT, 1)
+    return review.withColumns({
+        "feed_id": feed, "route_id": F.substring_index("route_id", _JOINT, -1),
+        "route_pattern_id": F.replace("route_pattern_id", F.concat(feed, F.lit(_JOINT)), F.lit("")),
+    })
 
 
 def direction_ids_in_key(key):

@@ -181,6 +181,11 @@ def _period_means(df: DataFrame, keys: Sequence[str], prefix: str = "avg_") -> D
     )
 
 
+def route_means(patterns: DataFrame) -> DataFrame:
+    """Per route, unrounded AM and PM means over its patterns; a period without patterns gives null."""
+    return _period_means(patterns, ROUTE)
+
+
 def qualifying_routes(kept_patterns: DataFrame) -> DataFrame:
     """Routes with kept patterns in both peaks, with their AM and PM statistics."""
     return _period_means(kept_patterns, ROUTE).where(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from headway.operators import bundles as B
 from headway.operators import regional as R
+from headway.operators.schedule import route_means
+from headway.plans.timetable import Timetable
 from headway.session import new_run_folder
-from headway.sources.tables import read_table
+from headway.sources.tables import Feeds, read_table
 
 
 def _unpacked(spark: SparkSession, root: str, target: str) -> DataFrame:
@@ -18,6 +20,14 @@ def _unpacked(spark: SparkSession, root: str, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/feeds")
 
 
+def _reported(feeds: DataFrame, target: str) -> DataFrame:
+    """The feeds, after those that cannot be read have been listed under ``<target>/unreadable``."""
+    feeds.where("error is not null").select(*B.FEED_KEY, "year", "error").write.option("header", True).csv(
+        f"{target}/unreadable"
+    )
+    return feeds
+
+
 def feed_bundles(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Every feed of the yearly archives as an input of its own.
 
@@ -39,11 +49,37 @@ def zipped_timetables(spark: SparkSession, root: str, out_root: str | None = Non
     ``<out_root>/unreadable``.
     """
     target = out_root or new_run_folder(spark, "zipped_timetables")
-    feeds = _unpacked(spark, root, target)
-    feeds.where("error is not null").select(*B.FEED_KEY, "year", "error").write.option("header", True).csv(
-        f"{target}/unreadable"
+    return B.bundled_visits(_reported(_unpacked(spark, root, target), target))
+
+
+def archived_route_service(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Peak service of every bus route in the zipped feeds, and whether it qualifies as high-frequency.
+
+    Each feed is opened once; its files are written as typed tables under
+    ``<out_root>/<table>``, from which the same rules run as for loaded
+    timetables.  Unreadable archives and feeds are listed as CSV under
+    ``<out_root>/unreadable`` and change no other feed's rows.
+    """
+    target = out_root or new_run_folder(spark, "archived_route_service")
+    feeds = _reported(_unpacked(spark, root, target), target)
+    B.timetable_records(feeds).write.partitionBy("file").parquet(f"{target}/records")
+    records = spark.read.schema(
+        "archive_id long, feed_path string, fields array<string>, file string"
+    ).parquet(f"{target}/records")
+    tables = {}
+    for name in B.FILE_COLUMNS:
+        B.typed_table(records, name).write.parquet(f"{target}/{name}")
+        tables[name] = spark.read.parquet(f"{target}/{name}")
+    # A route is its feed's, whichever agency runs it.
+    tables["routes"] = tables["routes"].withColumn("agency_id", F.lit(""))
+    timetable = Timetable(Feeds(**tables))
+    qualifying = timetable.qualifying_routes.select("feed_id", "route_id", F.lit(True).alias("qualifies"))
+    service = route_means(timetable.pattern_headways).join(qualifying, ["feed_id", "route_id"], "left")
+    keys = feeds.where("error is null").select(F.concat_ws("/", *B.FEED_KEY).alias("feed_id"), *B.FEED_KEY, "year").distinct()
+    return service.join(keys, "feed_id").select(
+        "archive_id", "feed_path", "year", "route_id", "avg_am_headway", "avg_pm_headway", "avg_am_trips", "avg_pm_trips",
+        F.coalesce("qualifies", F.lit(False)).alias("qualifies"),
     )
-    return B.bundled_visits(feeds)
 
 
 def regional_timetable(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

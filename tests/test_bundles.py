@@ -66,3 +66,40 @@ def test_regional_timetable_is_one_consistent_feed(spark, sf001):
     assert got.count() > 0 and got.select("trip_id").distinct().join(read("trips"), "trip_id", "left_anti").isEmpty()
     assert got.select("stop_id").distinct().join(read("stops"), "stop_id", "left_anti").isEmpty()
     assert read("feeds").count() == read("feeds").select("operator").distinct().count()
+
+
+def frequent_feed(every: int) -> bytes:
+    """A made-up bus route with a trip each way every ``every`` minutes in both peaks, and a tram."""
+    trips, visits = [], []
+    for direction in (0, 1):
+        for start in (6 * 60 + 1, 15 * 60 + 1):
+            for minute in range(start, start + 238, every):
+                trip = f"{direction}-{minute}"
+                trips.append(f"7,wk,{trip},{direction}")
+                visits += [f"{trip},{minute // 60}:{minute % 60:02d}:00,,{stop},{n}" for n, stop in enumerate("ST")]
+    return zipped({
+        "stop_times.txt": "\n".join(["trip_id,arrival_time,departure_time,stop_id,stop_sequence", *visits, "x,8:00:00,,S,1"]).encode(),
+        "trips.txt": "\n".join(["route_id,service_id,trip_id,direction_id", *trips, "8,wk,x,0"]).encode(),
+        "routes.txt": b"route_type,route_id\n3,7\n0,8\n",
+        "stops.txt": b"stop_id,stop_name,stop_lat,stop_lon\nS,s,37.5,-122\nT,t,,\n",
+        "calendar.txt": b"service_id,monday,tuesday,wednesday,thursday,friday,saturday,sunday\nwk,1,1,1,1,1,0,0\n",
+    })
+
+
+def test_route_service_of_archives(spark):
+    often, seldom = frequent_feed(10), frequent_feed(60)
+    first = zipped({"A.zip": often, "old/A.zip": seldom, "none.zip": PLAIN})
+    second = zipped({"A.zip": often, "cut.zip": often[:300]})
+    folder = f"{tempfile.mkdtemp(prefix='run-')}/tables"
+    spark.createDataFrame(
+        [(1, 2014, first), (2, 2015, second), (3, 2015, b"<html>error")], "archive_id long, year int, content binary"
+    ).write.parquet(f"{folder}/yearly_archives.parquet")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in PB.archived_route_service(spark, folder, f"{folder}/out").collect()}
+    assert got == {
+        (1, "A.zip", 2014): ("7", 10.0, 10.0, 24.0, 24.0, True),
+        (2, "A.zip", 2015): ("7", 10.0, 10.0, 24.0, 24.0, True),
+        (1, "old/A.zip", 2014): ("7", 60.0, 60.0, 4.0, 4.0, False),
+    }
+    unreadable = spark.read.option("header", True).csv(f"{folder}/out/unreadable")
+    assert {(r.archive_id, r.feed_path) for r in unreadable.collect()} == {("2", "cut.zip"), ("3", None)}
+    assert spark.read.parquet(f"{folder}/out/stops").where("stop_id = 'T' and stop_lat is null").count() == 3

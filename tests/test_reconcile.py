@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+
+from pyspark.sql import functions as F
 
 from headway.operators import history as H
 from headway.operators import reconcile as R
+from headway.plans import reconcile as PR
+from headway.sources.tables import Feeds
 
 
 def test_unmatched_lines_match_nulls_and_exact_text(spark):
@@ -40,3 +45,16 @@ def test_coverage_lists_years_without_service(spark):
         (2010, 2, 2, 362), (2011, 0, 0, 365), (2012, 1, 1, 363)
     ]
     assert rows[1].first_date is None and abs(rows[2].share - 1 / 366) < 1e-12
+
+
+def test_a_changed_feed_is_reported_and_an_equal_one_is_not(spark, sf01):
+    feeds = Feeds.read(spark, sf01)
+    ids = [r.pattern_id for r in PR.pattern_metric_comparison(spark, sf01).collect()]
+    feed = min(ids).split("/")[0]
+    later = F.when(F.col("feed_id") == feed, F.concat("route_id", F.lit("X"))).otherwise(F.col("route_id"))
+    changed = replace(feeds, trips=feeds.trips.withColumn("route_id", later), routes=feeds.routes.withColumn("route_id", later))
+    assert R.diff_pattern_ids(*PR.pattern_sides(feeds, feeds)).isEmpty()
+    rows = R.diff_pattern_ids(*PR.pattern_sides(changed, feeds)).collect()
+    own = {i for i in ids if i.startswith(f"{feed}/")}
+    assert {r.pattern_id for r in rows if r.side == "all"} == own
+    assert len([r for r in rows if r.side == "by_feed"]) == len(own) and all(r.pattern_id.startswith(feed) for r in rows)
