@@ -66,23 +66,20 @@ def window_runs(text: bytes, window: int = WINDOW_BYTES) -> list[tuple[int, int,
     return runs
 
 
-def _digest(text: bytes, seed: int) -> int:
-    return xxhash.xxh3_64_intdigest(text, seed & 0xFFFFFFFF) - (1 << 63)
-
-
-def run_parts(text: bytes, first: int, count: int, place: int, window: int) -> Iterator[tuple[int, int, int, int]]:
+def run_parts(text: bytes, first: int, count: int, place: int, window: int) -> Iterator[tuple[int, int, bytes, int]]:
     """Split a run where the distance to its anchor is a multiple of ``PART_WINDOWS``.
 
-    Yields ``first``, ``count``, the hash of all bytes of the part and the hash
-    of the bytes that all windows of a full part share.
+    Yields ``first``, ``count``, the 128-bit hash of all bytes of the part, by
+    which parts count as equal, and a short hash of the bytes that all windows
+    of a full part share, which only rules parts out.
     """
     anchor, at = first + place, first
     while at < first + count:
         near = anchor - at
         last = anchor - near // PART_WINDOWS * PART_WINDOWS  # the full part's last window
         stop = min(first + count, last + 1)
-        core = text[last : last - PART_WINDOWS + 1 + window]
-        yield at, stop - at, _digest(text[at : stop - 1 + window], near), _digest(core, -1 - near // PART_WINDOWS)
+        core = xxhash.xxh3_64_intdigest(text[last : last - PART_WINDOWS + 1 + window], near // PART_WINDOWS)
+        yield at, stop - at, xxhash.xxh3_128_digest(text[at : stop - 1 + window], near), core - (1 << 63)
         at = stop
 
 
@@ -133,7 +130,7 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     parts = store(_rows_of(
         _per_text(long_texts.select("no", "utf8"), open_runs, "runs"), "runs",
         lambda t, r: ((*p, r["undecided"]) for p in run_parts(t, r["first"], r["count"], r["place"], window)),
-        "no long, first long, count long, bytes long, core long, undecided boolean",
+        "no long, first long, count long, bytes binary, core long, undecided boolean",
     ), "run-parts")
 
     def repeated(rows: DataFrame, key: str) -> DataFrame:
@@ -148,9 +145,9 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     ).select("one.no", "one.first", "one.count", (F.col("one.undecided") & (F.col("n") == 1)).alias("undecided"))
     windows = store(_rows_of(
         _per_text(long_texts.select("no", "utf8"), mixed, "parts"), "parts",
-        lambda t, r: ((a, _digest(t[a : a + window], 0), r["undecided"])
+        lambda t, r: ((a, xxhash.xxh3_128_digest(t[a : a + window]), r["undecided"])
                       for a in range(r["first"], r["first"] + r["count"])),
-        "no long, first long, bytes long, undecided boolean",
+        "no long, first long, bytes binary, undecided boolean",
     ), "single-windows")
     single = windows.where("undecided").join(repeated(windows, "bytes"), "bytes").withColumn("count", F.lit(1))
 
@@ -203,7 +200,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document lies in repeated passages, with a checksum of what is left."""
+    """How much of every document lies in repeated passages, with what is left and its checksum.
+
+    Passages are cut by bytes, so ``text`` may start or end within a
+    character, which is then replaced; the checksum is that of the exact bytes.
+    """
     return remove_repeats(documents(spark, folder)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
