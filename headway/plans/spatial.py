@@ -17,12 +17,13 @@ from headway import config
 from headway.functions.geo import project, with_unprojection
 from headway.operators import layers as L
 from headway.operators import proximity as X
+from headway.operators import schedule as S
 from headway.operators import shapes as G
 from headway.operators.catalog import catalog_feed_keys
 from headway.operators.outlines import geojson_polygons
 from headway.operators.schedule import ROUTE, weekday_calendar
 from headway.plans.timetable import Timetable
-from headway.session import new_run_folder
+from headway.session import new_run_folder, stored
 from headway.sources.tables import Feeds, read_table
 
 HF_STOP_COLUMNS = [
@@ -33,7 +34,15 @@ HF_STOP_COLUMNS = [
 
 
 class Network(Timetable):
-    """The timetable chain plus the geometry of weekday route shapes."""
+    """The timetable chain plus the geometry of weekday route shapes.
+
+    Stop headways feed several branches of the spatial jobs, so they are
+    written once and read back.
+    """
+
+    @cached_property
+    def stop_headways(self) -> DataFrame:
+        return stored(S.stop_headways(self.distinct_peak_visits), "stop-headways")
 
     @cached_property
     def weekday_route_shapes(self) -> DataFrame:
@@ -48,6 +57,18 @@ class Network(Timetable):
     def route_segments(self) -> DataFrame:
         return G.route_segment_arrays(self.weekday_route_shapes, G.shape_segments(self.feeds.shapes))
 
+    @cached_property
+    def qualifying_shapes(self) -> DataFrame:
+        """Distinct weekday shapes (feed_id, route_id, shape_id) of qualifying routes."""
+        routes = self.qualifying_routes.select("feed_id", "route_id").distinct()
+        return self.weekday_route_shapes.join(routes, ["feed_id", "route_id"], "left_semi")
+
+    @cached_property
+    def qualifying_segments(self) -> DataFrame:
+        """Projected segments of those shapes; the points of all others are left out before any are projected."""
+        wanted = self.qualifying_shapes.select(*G.SHAPE).distinct()
+        return G.shape_segments(self.feeds.shapes.join(wanted, G.SHAPE, "left_semi"))
+
     def high_frequency_stops(self, radius: float = config.TRANSFER_METRES, scope: str = "feed") -> DataFrame:
         rows = (
             self.stops_in_both_periods.join(self.qualifying_routes.select(*ROUTE), ROUTE, "left_semi")
@@ -56,7 +77,8 @@ class Network(Timetable):
         x, y = project("stop_lon", "stop_lat")
         rows = rows.withColumns({"x": x, "y": y})
         rows = X.other_route_neighbours(rows, radius, scope)
-        rows = X.distance_to_route(rows, self.route_segments, config.ROUTE_LINE_BUFFER)
+        segments = G.route_segment_arrays(self.qualifying_shapes, self.qualifying_segments)
+        rows = X.distance_to_route(rows, segments, config.ROUTE_LINE_BUFFER)
         return rows.withColumn("lgcl_adjacent_hf_routes", F.col("cnt_adjacent_hf_routes") > 0).withColumnRenamed(
             "dist_m", "dst_frm_rte"
         ).select(*HF_STOP_COLUMNS)
