@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
+import json
 import zipfile
 import zlib
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, zip_longest
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headway.functions.geo import UTM10N
 from headway.functions.times import service_seconds
 
 FEED_KEY = ["archive_id", "feed_path"]
@@ -134,6 +137,71 @@ def typed_table(records: DataFrame, file: str) -> DataFrame:
     return records.where(F.col("file") == file).select(F.concat_ws("/", *FEED_KEY).alias("feed_id"), *columns)
 
 
+def content_digest(feed: zipfile.ZipFile) -> bytes:
+    """A 128-bit digest of all records of a feed's text files.
+
+    Each record counts by its file's name and its filled fields by column
+    name.  The sum over the records does not depend on their order, on that of
+    the columns, or on how the files are written and packed.
+    """
+    csv.field_size_limit(1 << 30)
+    total = 0
+    for name in feed.namelist():
+        file = name.rsplit("/", 1)[-1]
+        if file.endswith(".txt"):
+            with io.TextIOWrapper(feed.open(name), "utf-8-sig", "surrogateescape", newline="") as text:
+                rows = filter(None, csv.reader(text))
+                header = [c.strip() for c in next(rows, [])]
+                for row in rows:
+                    fields = sorted((c, value) for c, value in zip_longest(header, row, fillvalue="") if value)
+                    record = json.dumps([file, fields]).encode()
+                    total += int.from_bytes(hashlib.blake2b(record, digest_size=16).digest())
+    return (total % (1 << 128)).to_bytes(16)
+
+
+def feed_contents(feeds: DataFrame) -> DataFrame:
+    """Every readable feed's key and year with the digest of what it holds."""
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [content_digest(zipfile.ZipFile(io.BytesIO(feed))) for feed in batch["feed"]]
+            yield batch.drop(columns="feed").assign(content=found)
+
+    return feeds.where("error is null").select(*FEED_KEY, "year", "feed").mapInPandas(
+        digest, "archive_id long, feed_path string, year int, content binary"
+    )
+
+
+def feed_copies(contents: DataFrame) -> DataFrame:
+    """Every feed with the number of feeds of equal ``content`` and the first of them by year, archive and path."""
+    groups = contents.groupBy("content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("year", *FEED_KEY)).alias("first")
+    )
+    is_first = (F.col("archive_id") == F.col("first.archive_id")) & (F.col("feed_path") == F.col("first.feed_path"))
+    return contents.join(groups, "content").select(
+        *FEED_KEY, "year", "copies", F.col("first.archive_id").alias("first_archive_id"),
+        F.col("first.feed_path").alias("first_feed_path"), (~is_first).alias("is_repeat"),
+    )
+
+
+def operator_stops(feeds: DataFrame) -> DataFrame:
+    """The distinct stops (operator, year, stop_id, stop_name, x, y) of the readable feeds, projected to metres.
+
+    A feed's operator is its file name.  Positions are null where a
+    coordinate is missing or no number.
+    """
+    stops = feed_records(feeds, "stops.txt", ["stop_id", "stop_name", "stop_lat", "stop_lon"])
+    lat, lon = F.col("stop_lat").try_cast("double"), F.col("stop_lon").try_cast("double")
+    located = (F.abs(lat) < float("inf")) & (F.abs(lon) < float("inf"))
+    operator = F.regexp_replace(F.substring_index("feed_path", "/", -1), r"(?i)\.zip\z", "")
+    distinct = stops.where("stop_id is not null").join(feeds.select("archive_id", "year").distinct(), "archive_id").select(
+        operator.alias("operator"), "year", "stop_id", "stop_name", F.when(located, lat).alias("lat"),
+        F.when(located, lon).alias("lon"),
+    ).distinct()
+    x, y = UTM10N.forward(F.col("lon"), F.col("lat"))
+    return distinct.select("operator", "year", "stop_id", "stop_name", x.alias("x"), y.alias("y"))
+
+
 def bundled_visits(feeds: DataFrame) -> DataFrame:
     """Every visit of the readable feeds with its trip and stop; nulls where either is missing."""
     visits = feed_records(

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.operators.archive import weekday_trips
+from headway.operators.areas import union_area
 from headway.operators.catalog import catalog_feed_keys
+from headway.operators.outlines import merged_spans
+from headway.session import stored
 
 
 def archived_feeds(catalog: DataFrame, feed_ids: DataFrame) -> DataFrame:
@@ -150,3 +153,73 @@ def archive_coverage(catalog: DataFrame, service_dates: DataFrame) -> DataFrame:
         "first_date",
         "last_date",
     )
+
+
+def standing_feeds(catalog: DataFrame, feed_ids: DataFrame) -> DataFrame:
+    """The feed (year, operator, feed_id) that stands for each operator in each year.
+
+    That is the operator's latest feed of the year, or of the last year before
+    that has one.  Years run to the last one of any feed.
+    """
+    feeds = archived_feeds(catalog, feed_ids)
+    last = feeds.agg(F.max("year")).first()[0]
+    latest = feeds.groupBy("operator", "year").agg(F.max(F.struct("date_exported", "index", "feed_id")).alias("r"))
+    until = F.lead("year").over(Window.partitionBy("operator").orderBy("year")) - 1
+    return latest.withColumn("until", F.coalesce(until, F.lit(last).cast("int"))).select(
+        F.explode(F.sequence("year", "until")).alias("year"), "operator", "r.feed_id"
+    )
+
+
+def yearly_area_changes(feed_spans: DataFrame, standing: DataFrame, step: float) -> DataFrame:
+    """Area covered in each year by its standing feeds, with what was gained and lost since the year before.
+
+    ``feed_spans`` has scan-line spans (feed_id, row, lo, hi).  The area that
+    two neighbouring years cover together tells both changes.
+    """
+    spans = feed_spans.join(standing.select("feed_id", "year"), "feed_id")
+    merged = stored(merged_spans(spans.select(F.col("year").alias("region"), "row", "lo", "hi")), "year-spans")
+    areas = union_area(merged, ["region"], step).select(F.col("region").alias("year"), "area_m2")
+    pairs = merged.union(merged.withColumn("region", F.col("region") + 1))
+    together = union_area(pairs, ["region"], step).select(F.col("region").alias("year"), F.col("area_m2").alias("both"))
+    area, both = F.coalesce("area_m2", F.lit(0.0)), F.coalesce("both", F.lit(0.0))
+    before = F.lag(area).over(Window.orderBy("year"))  # one row a year
+    return standing.select("year").distinct().join(areas, "year", "left").join(together, "year", "left").select(
+        "year", area.alias("area_m2"), F.when(before.isNotNull(), F.greatest(both - before, F.lit(0.0))).alias("gained_m2"),
+        F.when(before.isNotNull(), F.greatest(both - area, F.lit(0.0))).alias("lost_m2"),
+    )
+
+
+def stop_changes(stops: DataFrame) -> DataFrame:
+    """Stops added, dropped and kept between an operator's consecutive years with stops.
+
+    ``stops`` has distinct rows (operator, year, stop_id, stop_name, x, y).
+    For kept stops, ``renamed`` tells whether their sets of names differ and
+    ``moved_m`` is the least distance between an old and a new position.
+    """
+    order = Window.partitionBy("operator").orderBy("year")
+    years = stops.select("operator", "year").distinct().withColumn("previous_year", F.lag("year").over(order))
+    years = years.where("previous_year is not null")
+    earlier = stops.withColumnRenamed("year", "previous_year").join(years, ["operator", "previous_year"])
+    key = ["operator", "year", "previous_year", "stop_id"]
+    columns = [*key, "stop_name", "x", "y"]
+    both = stops.join(years, ["operator", "year"]).select(*columns, F.lit(True).alias("new")).union(
+        earlier.select(*columns, F.lit(False))
+    )
+    sides = [F.bool_or("new").alias("after"), F.bool_or(~F.col("new")).alias("before")]
+    names = both.groupBy(*key, "stop_name").agg(*sides).groupBy(*key).agg(
+        F.bool_or("after").alias("after"), F.bool_or("before").alias("before"),
+        F.bool_or(F.col("after") != F.col("before")).alias("renamed"),
+    )
+    # Most stops keep a position; only the others have their positions compared.
+    spots = both.where("x is not null").groupBy(*key, "x", "y").agg(*sides)
+    stayed = spots.where("after and before").select(*key, F.lit(0.0).alias("moved_m")).distinct()
+    left = spots.join(stayed, key, "left_anti")
+    old = left.where("before").select(*key, F.col("x").alias("old_x"), F.col("y").alias("old_y"))
+    moved = left.where("after").join(old, key).groupBy(*key).agg(
+        F.min(F.hypot(F.col("x") - F.col("old_x"), F.col("y") - F.col("old_y"))).alias("moved_m")
+    )
+    kept = F.col("after") & F.col("before")
+    return names.join(stayed.union(moved), key, "left").select(
+        *key, F.when(kept, "kept").when(F.col("after"), "added").otherwise("dropped").alias("change"),
+        F.when(kept, F.col("renamed")).alias("renamed"), "moved_m",
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import bundles as B
 from headway.operators import regional as R
+from headway.operators.history import stop_changes
 from headway.operators.schedule import route_means
 from headway.plans.timetable import Timetable
 from headway.session import new_run_folder
@@ -82,6 +83,25 @@ def archived_route_service(spark: SparkSession, root: str, out_root: str | None
     )
 
 
+def duplicate_feeds(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Zipped feeds that hold the same timetable as one in another folder or yearly archive."""
+    target = out_root or new_run_folder(spark, "duplicate_feeds")
+    B.feed_contents(_reported(_unpacked(spark, root, target), target)).write.parquet(f"{target}/contents")
+    return B.feed_copies(spark.read.parquet(f"{target}/contents"))
+
+
+def archived_stop_changes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Stops that each operator added, dropped, moved or renamed between the years of the zipped archives.
+
+    The stops of every operator and year are written under ``<out_root>/stops``.
+    """
+    target = out_root or new_run_folder(spark, "archived_stop_changes")
+    B.operator_stops(_reported(_unpacked(spark, root, target), target)).write.parquet(f"{target}/stops")
+    return stop_changes(spark.read.parquet(f"{target}/stops")).select(
+        "operator", "year", "previous_year", "stop_id", "change", "renamed", "moved_m"
+    )
+
+
 def regional_timetable(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The latest timetable of every operator as one feed whose ids do not collide.
 
