@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,10 @@ VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words})
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Histograms of shorter texts say too little and are not judged.
+# Character classes of shorter texts say too little and are not judged.
 MIN_CHARACTERS = 200
-MIN_HISTOGRAM_WORDS = 300
-MAX_CHARACTER_DISTANCE = 0.15
-MAX_WORD_DISTANCE = 0.28
+# The distance allowed to a text so long that chance plays no part in its histogram.
+MAX_DISTANCE = 0.15
 
 
 def _repeated_words(words: Column) -> Column:
@@ -80,8 +81,8 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def _failed(n_words: Column, n_repeat_words: Column) -> Column:
-    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
+def _failed(n_words: Column, n_repeat_words: Column, min_words: int = MIN_WORDS) -> Column:
+    return (n_words < min_words) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
 
 
 def language_references(measured: DataFrame) -> list[dict[str, list[float]]]:
@@ -117,29 +118,43 @@ def divergence(counts: Column, reference: list[float]) -> Column:
     return let(F.greatest(F.aggregate(counts, F.lit(0.0), lambda a, x: a + x), F.lit(1.0)), distance)
 
 
-def judge(docs: DataFrame) -> DataFrame:
+def _too_far(distance: Column, bins: int, count: Column) -> Column:
+    """Whether a histogram of ``count`` draws lies further from its reference than length and ``MAX_DISTANCE`` explain.
+
+    The squared distance of a sample from its own source is about
+    ``(bins - 1) / (8 ln 2 count)``, which short texts are granted on top.
+    """
+    by_chance = F.lit((bins - 1) / (8 * math.log(2))) / F.greatest(count, F.lit(1))
+    return distance * distance > MAX_DISTANCE**2 + by_chance
+
+
+def judge(
+    docs: DataFrame, min_words: int = MIN_WORDS, references: list[dict[str, list[float]]] | None = None
+) -> DataFrame:
     """Every document's counts, its distances from the nearest language reference and the verdict ``kept``.
 
-    A document fails the basic rules with under 50 words or when over half of
-    its words lie in repeated three-word windows.  It then must lie near one
-    of the language references in both histograms, where its length allows
-    the comparison; the nearest language counts, so a wrong or null ``lang``
-    does no harm.  Languages without a reference are judged by the basic
+    A document fails the basic rules with under ``min_words`` words or when
+    over half of its words lie in repeated three-word windows.  It then must
+    lie near one of the language references in both histograms, the shorter
+    the text the less near; the nearest language counts, so a wrong or null
+    ``lang`` does no harm.  ``references`` kept from an earlier corpus (see
+    :func:`language_references`) give a text the same verdict in any company;
+    by default they are made from ``docs``.  Languages without a reference are judged by the basic
     rules alone.  Null texts have no words; repeated rows are judged alike;
     without any reference (as in an empty table) no distance is held against
     a document.  Other columns play no part.
     """
     measured = store(measure(docs), "measured-texts")
-    references = language_references(measured)
+    references = language_references(measured) if references is None else references
 
     def nearest(name: str) -> Column:
         found = [divergence(F.col(name), r[name]) for r in references]
         return F.array_min(F.array(*found)) if found else F.lit(0.0)
 
-    failed = _failed(F.col("n_words"), F.col("n_repeat_words"))
+    failed = _failed(F.col("n_words"), F.col("n_repeat_words"), min_words)
     far = (
-        (F.col("word_chars") >= MIN_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)
-    ) | ((F.col("n_words") >= MIN_HISTOGRAM_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE))
+        (F.col("word_chars") >= MIN_CHARACTERS) & _too_far(F.col("character_distance"), 4, F.col("word_chars"))
+    ) | _too_far(F.col("word_distance"), len(VOCABULARY) + 1, F.col("n_words"))
     known = F.coalesce(F.col("lang").isin(list(COMMON_WORDS)), F.lit(True))
     return (
         measured.withColumn("character_distance", nearest("characters")).withColumn("word_distance", nearest("common"))
@@ -148,7 +163,7 @@ def judge(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_good_documents(docs: DataFrame) -> DataFrame:
+def keep_good_documents(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents that :func:`judge` keeps, all their columns unchanged.
 
     Every row is judged by its own text, whatever its ``doc_id``: rows without
@@ -156,7 +171,7 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """
     # The whole row takes the place of its id, so that no verdict has to find its row again.
     rows = docs.select(F.struct("*").alias("doc_id"), "lang", "text")
-    return judge(rows).where("kept").select("doc_id.*")
+    return judge(rows, min_words).where("kept").select("doc_id.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

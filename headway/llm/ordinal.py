@@ -93,7 +93,8 @@ def fit(found: list[np.ndarray], grades: np.ndarray, rounds: int = 300, penalty:
 
 def grade(toxic: Column, quality: Column) -> Column:
     """Graded rating from two labels: 0 toxic, 1 poor, 2 good; null if either label is."""
-    return F.when(toxic == 1, 0).when(quality == 0, 1).when((toxic == 0) & (quality == 1), 2)
+    rated = toxic.isNotNull() & quality.isNotNull()
+    return F.when(rated & (toxic == 1), 0).when(rated & (quality == 0), 1).when((toxic == 0) & (quality == 1), 2)
 
 
 def train(docs: DataFrame, ratings: DataFrame, rows: int = TRAINING_ROWS) -> OrdinalModel:

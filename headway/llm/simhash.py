@@ -129,13 +129,20 @@ def near_duplicate_groups(
     fingerprints at most ``max_bits`` bits apart.  Texts without words share
     the fingerprint zero.  Equal fingerprints are one node, so copies cost
     one row each; rows with a null ``doc_id`` link others but are no one's
-    least.  Other columns play no part.
+    least, and a group of such rows alone has a null ``component_id``.  Other
+    columns play no part.
     """
     prints = store(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("node")).where("node is not null")
-    groups = connected_components(near_links(nodes, max_bits))
-    found = nodes.join(groups, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(found, "bits", "left").select("doc_id", "bits", "component_id")
+    nodes = store(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    groups = connected_components(near_links(nodes.select(F.col("bits").alias("node"), "bits"), max_bits))
+    # Only fingerprints with links need their group's least id looked up.
+    linked = nodes.join(groups.withColumnRenamed("node", "bits"), "bits")
+    least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
+    grouped = linked.join(least, "component").select("bits", "component_id", F.lit(True).alias("linked"))
+    found = nodes.join(grouped, "bits", "left").select(
+        "bits", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("least")).alias("component_id")
+    )
+    return prints.join(found, "bits").select("doc_id", "bits", "component_id")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

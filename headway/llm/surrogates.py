@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.common import documents, let, store
@@ -32,7 +32,7 @@ _TITLE = "(?:" + "|".join(t for group in TITLES.values() for t in group) + ")"
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 # The whole-match pattern of each kind, in order of preference.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?!\w)",
@@ -40,6 +40,7 @@ PATTERNS = {
     "person": rf"(?<![\p{{L}}]){_TITLE}\.?\x20{_NAME}(?:\x20{_NAME})?",
 }
 ANY_ENTITY = "|".join(PATTERNS.values())
+_FULL_NAME = rf"^{_NAME}\x20{_NAME}$"
 
 
 def _digits(text: Column) -> Column:
@@ -53,7 +54,8 @@ def describe(mentions: DataFrame) -> DataFrame:
     digits however written, an address in lower case, a name without title.
     """
     mention = F.col("mention")
-    kind = F.coalesce(*[F.when(mention.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()], F.lit("card"))
+    kind = F.coalesce(*[F.when(mention.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()],
+                      F.when(mention.rlike(_FULL_NAME), "person").otherwise("card"))
     name = F.regexp_replace(mention, rf"^{_TITLE}\.?\x20", "")
     gender = F.coalesce(
         *[F.when(mention.rlike(f"^(?:{'|'.join(t)})\\b"), F.lit(g)) for g, t in TITLES.items()], F.lit("neutral")
@@ -68,6 +70,14 @@ def describe(mentions: DataFrame) -> DataFrame:
     )
 
 
+def settle_genders(mentions: DataFrame) -> DataFrame:
+    """Persons whose titles leave the gender open get the one that their other titles tell, if they agree."""
+    same = Window.partitionBy("kind", "entity")  # the few ways to write one thing
+    told = F.when(F.col("gender") != "neutral", F.col("gender"))
+    least, greatest = F.min(told).over(same), F.max(told).over(same)
+    return mentions.withColumn("gender", F.when((F.col("gender") == "neutral") & (least == greatest), least).otherwise(F.col("gender")))
+
+
 def _pick(values: list[str], digest: Column, at: int) -> Column:
     """One of 8 or 16 values by a hexadecimal digit of ``digest``."""
     number = F.conv(F.substring(digest, at, 1), 16, 10).cast("int") % len(values)
@@ -172,7 +182,8 @@ def replace_entities(docs: DataFrame, key: str = SURROGATE_KEY) -> DataFrame:
     """The documents with the personal data in ``text`` replaced; all columns are kept.
 
     One entity has one surrogate in the whole corpus, and different entities
-    have different ones.  Texts without personal data, empty and null ones
+    have different ones.  A full name that a text gives with a title is also
+    replaced where it stands there without one.  Texts without personal data, empty and null ones
     stay as they are; repeated rows are changed alike; an empty table stays
     empty.
     """
@@ -181,20 +192,24 @@ def replace_entities(docs: DataFrame, key: str = SURROGATE_KEY) -> DataFrame:
     pairs = found.select(
         "_text_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY_ENTITY), F.lit(0)))).alias("mention")
     )
-    pairs = store(pairs.distinct(), "mentions")
-    mentions = describe(pairs.select("mention").distinct())
+    title = rf"^{_TITLE}\.?\x20"
+    untitled = pairs.where(F.col("mention").rlike(title)).select("_text_id", F.regexp_replace("mention", title, "").alias("mention"))
+    pairs = store(pairs.union(untitled.where(F.col("mention").rlike(_FULL_NAME))).distinct(), "mentions")
+    mentions = store(settle_genders(describe(pairs.select("mention").distinct())), "described-mentions")
     chosen = assign_surrogates(mentions, key)
     written = mentions.join(chosen, ["kind", "entity", "gender", "script"]).select(
         "mention", _written(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("surrogate")
     )
     by_text = pairs.join(written, "mention").groupBy("_text_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("_surrogates")
+        F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("_surrogates"),
+        F.array_join(F.collect_list(F.when(F.col("mention").rlike(_FULL_NAME), F.col("mention"))), "|").alias("_names"),
     )
+    names = F.concat(F.lit(ANY_ENTITY + r"|(?<!\p{L})(?:"), "_names", F.lit(r")(?!\p{L}|-\p{L})"))
+    entities = F.when(F.col("_names") == "", ANY_ENTITY).otherwise(names)
 
     def rebuilt(m: Column) -> Column:
         parts = F.arrays_zip(
-            F.split("text", ANY_ENTITY, -1).alias("gap"),
-            F.regexp_extract_all("text", F.lit(ANY_ENTITY), F.lit(0)).alias("hit"),
+            F.split("text", entities, -1).alias("gap"), F.regexp_extract_all("text", entities, F.lit(0)).alias("hit"),
         )
         return F.array_join(F.flatten(F.transform(parts, lambda p: F.array(
             p["gap"], F.when(p["hit"].isNotNull(), F.element_at(m, p["hit"])).otherwise("")))), "")

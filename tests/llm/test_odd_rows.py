@@ -64,7 +64,7 @@ def test_good_texts_stay_whatever_their_id(spark):
     pick = random.Random(6)
     texts = [" ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(6)]
     ids = [None, None, 1, 1, 2, 3]
-    table = [(i, t, "xx") for i, t in zip(ids, texts)] + [(None, texts[5], "xx"), (0, texts[4], "xx"), (1, "short", "xx")]
+    table = [(i, t, "xx") for i, t in zip(ids, texts)] + [(None, texts[5], "xx"), (0, texts[4], "xx"), (1, "same words again " * 30, "xx")]
     docs = spark.createDataFrame(table, "doc_id long, text string, lang string")
     good = corpus_pipeline.quality_rules(spark, docs, "")
     assert Counter(map(tuple, good.collect())) == Counter(table[:-1])
