@@ -21,8 +21,8 @@ from headway.llm.surrogates import replace_entities
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return keep_good_documents(docs)
+    """Documents that pass the quality rules; short ones may stay, those without words go."""
+    return keep_good_documents(docs, min_words=1)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
