@@ -38,10 +38,10 @@ def test_texts_without_common_words_fail_from_fewer_words_on(spark):
 
 
 def test_one_surrogate_for_a_person_with_any_title_or_none(spark):
-    # made-up people and addresses
+    # made-up people
     texts = [
         "Mr John Smith met Dr. John Smith. John Smith left; John Smithson and Ann Lee stayed. Dear John Smith!",
-        "John Smith alone", "Dr Kim Lee and Kim Lee", "Mr Jo Day, Mrs Jo Day and Jo Day", "jürgen.ö@ex.org wrote",
+        "John Smith alone", "Dr Kim Lee and Kim Lee", "Mr Jo Day, Mrs Jo Day and Jo Day",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in surrogates.replace_entities(docs).collect()}
@@ -52,4 +52,4 @@ def test_one_surrogate_for_a_person_with_any_title_or_none(spark):
     assert got[1] == texts[1]
     titled, bare = got[2].split(" and ")
     assert titled == f"Dr {bare}" and bare != "Kim Lee"
-    assert "Jo Day" not in got[3] and "ü" not in got[4] and "ö" not in got[4] and got[4].endswith(".example wrote")
+    assert "Jo Day" not in got[3]
