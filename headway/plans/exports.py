@@ -2,7 +2,8 @@
 
 Every writer runs in the executors: text and CSV through Spark's own
 writers partitioned by feed, GeoPackages through one grouped pandas step
-per feed.  Output folders default to fresh folders under the session's
+per feed.  Rows are gathered by feed before they are written, so the number
+of files follows the number of feeds, not feeds times tasks.  Output folders default to fresh folders under the session's
 shared work root.
 """
 
@@ -46,8 +47,9 @@ def export_stop_geojson(spark: SparkSession, root: str, out_root: str | None = N
     f = Feeds.read(spark, root)
     feats = stop_features(A.stop_layer(f.stops, f.stop_times, f.trips))
     target = out_root or new_run_folder(spark, "stop_geojson")
-    feats.select("feed_id", "feature").write.mode("overwrite").partitionBy("feed_id").text(f"{target}/features")
-    written = spark.read.text(f"{target}/features").select(
+    gathered = feats.select("feed_id", "feature").hint("rebalance", "feed_id")
+    gathered.write.mode("overwrite").partitionBy("feed_id").text(f"{target}/features")
+    written = spark.read.schema("value string, feed_id string").text(f"{target}/features").select(
         "feed_id", F.col("value").alias("feature"), F.get_json_object("value", "$.properties.stop_id").alias("stop_id")
     )
     collections = written.groupBy("feed_id").agg(
