@@ -80,7 +80,8 @@ def ordered_timetable_export(spark: SparkSession, root: str, out_root: str | Non
     )
     target = out_root or new_run_folder(spark, "timetable_csv")
     (
-        rows.sortWithinPartitions("feed_id", *[F.col(c).asc_nulls_last() for c in TIMETABLE_SORT])
+        rows.hint("rebalance", "feed_id")
+        .sortWithinPartitions("feed_id", *[F.col(c).asc_nulls_last() for c in TIMETABLE_SORT])
         .write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
