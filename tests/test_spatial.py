@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from headway.functions.geo import project, with_unprojection
+from headway.functions.geo import project, with_projection, with_unprojection
 from headway.functions.times import clock_text
 from headway.operators import areas as Z
 from headway.operators import layers as L
@@ -28,6 +28,14 @@ def test_projection_control_point_and_round_trip(spark):
     assert all(abs(r.lon_back - r.lon) < 1e-8 and abs(r.lat_back - r.lat) < 1e-8 for r in p)
 
 
+def test_later_filters_do_not_project_again(spark):
+    df = spark.createDataFrame([(-123.0, 38.0), (-122.41, 37.77), (None, 38.6)], "lon double, lat double")
+    east = with_projection(df, "lon", "lat").where("x > 500001")
+    assert [r.lon for r in east.collect()] == [-122.41]
+    plan = east._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "sinh" in line.lower()]
+
+
 def _rows(spark, pts):
     return spark.createDataFrame(pts, "feed_id string, route_id string, stop_lon double, stop_lat double, x double, y double")
 
