@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headway.operators.archive import visits_by_trip
 from headway.operators.layers import county_polygons
 from headway.operators.schedule import weekday_calendar
 
@@ -47,7 +48,8 @@ def county_service(
     """
     services = weekday_calendar(calendar).select("feed_id", "service_id")
     weekday = trips.join(services, ["feed_id", "service_id"], "left_semi").select("feed_id", "trip_id")
-    visits = stop_times.distinct().join(weekday, ["feed_id", "trip_id"], "left_semi").groupBy("feed_id", "stop_id").agg(
+    counted = stop_times.join(feeds.select("feed_id"), "feed_id", "left_semi")
+    visits = visits_by_trip(counted).join(weekday, ["feed_id", "trip_id"], "left_semi").groupBy("feed_id", "stop_id").agg(
         F.count("*").alias("visits")
     )
     placed = stops.where("stop_lon is not null and stop_lat is not null").select(

@@ -156,3 +156,19 @@ def test_feed_of_two_operator_years_is_counted_once(spark, sf001):
     assert {(r["index"], r.stops_count, r.hops_count) for r in got} == {
         (i, count(PA.stop_layer), count(PA.hop_layer)) for i in (1, 2)
     }
+
+
+def test_county_visits_are_shuffled_by_trip_only(spark):
+    visits = spark.createDataFrame(
+        [("f", "t", "s", 1, "08:00:00"), ("f", "t", "s", 1, "08:00:00"), ("g", "t", "s", 1, "08:00:00")],
+        "feed_id string, trip_id string, stop_id string, stop_sequence int, arrival_time string",
+    )
+    trips = spark.createDataFrame([("f", "t", "w"), ("g", "t", "w")], "feed_id string, trip_id string, service_id string")
+    stops = spark.createDataFrame([("f", "s", 0.5, 0.5), ("g", "s", 0.5, 0.5)], "feed_id string, stop_id string, stop_lon double, stop_lat double")
+    square = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]]})
+    counties = spark.createDataFrame([("1", "One", square)], "county_fip string, county_name string, geometry string")
+    feeds = spark.createDataFrame([("f", "op", 2020)], "feed_id string, operator string, year int")
+    out = Y.county_service(feeds, visits, trips, calendar(spark, [("f", "w", 5), ("g", "w", 5)]), stops, counties)
+    assert [tuple(r) for r in out.collect()] == [(2020, "1", "One", 1, 1, 1)]
+    shuffles = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "arrival_time" in line.split("hashpartitioning")[1]]
