@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.operators.archive import weekday_trips
+from headway.operators.archive import visits_by_trip, weekday_trips
 from headway.operators.areas import union_area
 from headway.operators.catalog import catalog_feed_keys
 from headway.operators.outlines import merged_spans
@@ -102,17 +102,18 @@ def weekday_service_by_operator_year(
     keys = catalog_feed_keys(catalog).select("feed_id", "operator", "year")
     wk = weekday_trips(trips, calendar).join(keys, "feed_id")
     trips_n = wk.groupBy("operator", "year").agg(F.count(F.lit(1)).alias("weekday_trips"))
-    visits = stop_times.distinct().join(wk, ["feed_id", "trip_id"])
-    visits_n = visits.groupBy("operator", "year").agg(F.count(F.lit(1)).alias("weekday_visits"))
-    stops_n = (
-        visits.select("operator", "year", "feed_id", "stop_id")
-        .distinct()
-        .groupBy("operator", "year")
-        .agg(F.count(F.lit(1)).alias("stops_served"))
+    counted = stop_times.join(keys.select("feed_id"), "feed_id", "left_semi")
+    at_stops = (
+        visits_by_trip(counted)
+        .join(wk, ["feed_id", "trip_id"])
+        .groupBy("operator", "year", "feed_id", "stop_id")
+        .agg(F.count(F.lit(1)).alias("visits"))
+    )
+    served = at_stops.groupBy("operator", "year").agg(
+        F.sum("visits").alias("weekday_visits"), F.count(F.lit(1)).alias("stops_served")
     )
     return (
-        trips_n.join(visits_n, ["operator", "year"], "left")
-        .join(stops_n, ["operator", "year"], "left")
+        trips_n.join(served, ["operator", "year"], "left")
         .select(
             "operator",
             "year",

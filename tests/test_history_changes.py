@@ -84,3 +84,20 @@ def test_latest_feed_stands_until_the_next_one(spark):
     )
     got = sorted(tuple(r) for r in H.yearly_area_changes(spans, standing, 2.0).collect())
     assert got == [(2010, 2000.0, None, None), (2011, 3000.0, 1000.0, 0.0), (2012, 3000.0, 0.0, 0.0), (2013, 1800.0, 0.0, 1200.0)]
+
+
+def test_weekday_visits_are_shuffled_by_trip_only(spark):
+    visits = spark.createDataFrame(
+        [("f", "t", "s", 1, "08:00:00"), ("f", "t", "s", 1, "08:00:00"), ("f", "t", "s", 2, "08:09:00"), ("g", "t", "s", 1, "08:00:00")],
+        "feed_id string, trip_id string, stop_id string, stop_sequence int, arrival_time string",
+    )
+    trips = spark.createDataFrame([("f", "t", "w"), ("g", "t", "w")], "feed_id string, trip_id string, service_id string")
+    days = ", ".join(f"{d} int" for d in ("monday", "tuesday", "wednesday", "thursday", "friday"))
+    calendar = spark.createDataFrame([("f", "w", 1, 1, 1, 1, 1)], f"feed_id string, service_id string, {days}")
+    catalog = spark.createDataFrame(
+        [(1, "f.zip", "op", 2020, "2020-01-01")], "index long, filename string, operator string, year int, date_exported string"
+    )
+    out = H.weekday_service_by_operator_year(catalog, visits, trips, calendar)
+    assert [tuple(r) for r in out.collect()] == [("op", 2020, 1, 2, 1)]
+    shuffles = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "arrival_time" in line.split("hashpartitioning")[1]]
