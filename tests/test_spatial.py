@@ -65,6 +65,18 @@ def test_transfer_distance_is_inclusive(spark):
     assert got == {"r1": 1, "r2": 1, "r3": 0, "r4": 0}
 
 
+def test_distance_to_route_is_a_plain_aggregate(spark):
+    segs = [{"x1": 0.0, "y1": 0.0, "x2": 10.0, "y2": 0.0}, {"x1": 0.0, "y1": 50.0, "x2": 10.0, "y2": 50.0}]
+    kind = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
+    routes = spark.createDataFrame([("f", "r1", 1, segs)], f"feed_id string, route_id string, n_shapes int, segs {kind}")
+    pts = [("f", "r1", 0.0, 0.0, 5.0, 3.0), ("f", "r1", 0.0, 1.0, 5.0, 46.0), ("f", "r2", 0.0, 0.0, 5.0, 3.0)]
+    out = X.distance_to_route(_rows(spark, pts), routes)
+    assert {(r.route_id, r.stop_lat): (r.n_shapes, r.dist_m) for r in out.collect()} == {
+        ("r1", 0.0): (1, 3.0), ("r1", 1.0): (1, 4.0), ("r2", 0.0): (0, None)
+    }
+    assert "lambda" not in out._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_distance_to_route_offsets_thin_buffer(spark):
     rows = _rows(spark, [("f", "r", 0.0, 0.0, 50.0, 30.0), ("f", "q", 1.0, 1.0, 0.0, 0.0)])
     segs = spark.createDataFrame(
