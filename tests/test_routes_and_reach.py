@@ -158,6 +158,17 @@ def test_feed_of_two_operator_years_is_counted_once(spark, sf001):
     }
 
 
+def test_walks_project_every_stop_once(spark):
+    stops = spark.createDataFrame(
+        [("f", "a", -122.0, 37.0), ("f", "b", -122.001, 37.0), ("f", "c", -122.1, 37.0), ("f", "d", None, 37.0)],
+        "feed_id string, stop_id string, stop_lon double, stop_lat double",
+    )
+    near = reach.walks(stops, 300.0)
+    assert {(r.stop_id, r.to_stop_id) for r in near.collect()} == {("a", "b"), ("b", "a")}
+    plan = near._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert not [line for line in plan.splitlines() if "filter" in line and "sinh" in line]
+
+
 def test_county_visits_are_shuffled_by_trip_only(spark):
     visits = spark.createDataFrame(
         [("f", "t", "s", 1, "08:00:00"), ("f", "t", "s", 1, "08:00:00"), ("g", "t", "s", 1, "08:00:00")],
