@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 from conftest import assert_same_rows, duck
+from pyspark.sql import functions as F
 
+from headway.operators import schedule as S
 from headway.plans import timetable as T
 from headway.plans import timetable_sql as Q
 
@@ -67,3 +69,42 @@ def test_interpolation_reaches_whole_seconds(spark):
     schema = "feed_id string, trip_id string, arrival_time string, departure_time string, stop_id string, stop_sequence int"
     got = {r.stop_sequence: r.arrival_s for r in interpolate_stop_times(spark.createDataFrame(visits, schema)).collect()}
     assert got == {i: 18 * i for i in range(11)}
+
+
+def _visits(spark):
+    """Invented visits: repeated ones, one at each end of a period, and one at a stop that is not listed."""
+    rows = [("a", t) for t in (0, 1, 5, 5, 9, 10, 12, 20)] + [("b", 7), ("unlisted", 7)]
+    times = spark.createDataFrame(
+        [("f", "t", s, 1, a) for s, a in rows],
+        "feed_id string, trip_id string, stop_id string, stop_sequence int, arrival_s int",
+    )
+    patterns = spark.createDataFrame(
+        [("f", "t", "A", "r", None, "Town")],
+        "feed_id string, trip_id string, agency string, route_id string, direction_id int, trip_headsign string",
+    )
+    stops = spark.createDataFrame([("f", "a"), ("f", "a"), ("f", "b")], "feed_id string, stop_id string")
+    return times, patterns, stops
+
+
+def _shuffles(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning")
+
+
+def test_overlapping_periods_are_counted_from_one_shuffle_of_visits(spark):
+    times, patterns, _ = _visits(spark)
+    visits = times.join(patterns.hint("broadcast"), ["feed_id", "trip_id"])
+    periods = [("0", 0, 10), ("1", 4, 15), ("2", 30, 40)]
+    got = S.overlapping_headways(visits, periods)
+    assert _shuffles(got) == 1
+    expected = S.stop_headways(S.distinct_peak_visits(S.in_periods(visits, periods)))
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert {(r.stop_id, r.period): r.trips for r in got.collect() if r.stop_id == "a"} == {("a", "0"): 3, ("a", "1"): 4}
+
+
+def test_stops_are_looked_up_after_visits_are_counted(spark):
+    times, patterns, stops = _visits(spark)
+    got = S.known_stop_headways(times.withColumn("period", F.col("trip_id")), patterns.hint("broadcast"), stops.hint("broadcast"))
+    # One shuffle of the visits and one to make the stops distinct.
+    assert _shuffles(got) == 2
+    assert {r.stop_id: r.trips for r in got.collect()} == {"a": 7, "b": 1}
