@@ -58,3 +58,8 @@ def test_a_changed_feed_is_reported_and_an_equal_one_is_not(spark, sf01):
     own = {i for i in ids if i.startswith(f"{feed}/")}
     assert {r.pattern_id for r in rows if r.side == "all"} == own
     assert len([r for r in rows if r.side == "by_feed"]) == len(own) and all(r.pattern_id.startswith(feed) for r in rows)
+
+
+def test_unmatched_lines_do_not_read_the_visits_again(spark, sf001):
+    lines = PR.solved_route_diff(spark, sf001)
+    assert not any("stop_times" in path for path in lines.inputFiles())
