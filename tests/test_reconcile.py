@@ -60,6 +60,14 @@ def test_a_changed_feed_is_reported_and_an_equal_one_is_not(spark, sf01):
     assert len([r for r in rows if r.side == "by_feed"]) == len(own) and all(r.pattern_id.startswith(feed) for r in rows)
 
 
+def test_times_are_parsed_once_for_both_sides(spark, sf001, monkeypatch):
+    parsed, parse = [], PR.peak_times
+    monkeypatch.setattr(PR, "peak_times", lambda visits: parsed.append(1) or parse(visits))
+    feeds = Feeds.read(spark, sf001)
+    PR.pattern_sides(feeds, feeds)
+    assert len(parsed) == 1
+
+
 def test_unmatched_lines_do_not_read_the_visits_again(spark, sf001):
     lines = PR.solved_route_diff(spark, sf001)
     assert not any("stop_times" in path for path in lines.inputFiles())
