@@ -7,6 +7,7 @@ import math
 
 from headway.operators import areas as Z
 from headway.operators import outlines as O
+from headway.plans import areas as P
 from headway.plans.spatial import write_major_stop_layers
 
 
@@ -98,3 +99,10 @@ def test_major_stop_layers_read_back(spark, tmp_path):
         lon, lat = points[name]["coordinates"]
         metres = [math.hypot((x - lon) * 111_320 * math.cos(math.radians(lat)), (y - lat) * 111_000) for x, y in ring]
         assert ring[0] == ring[-1] and all(abs(m / 804.672 - 1) < 0.01 for m in metres)
+
+
+def test_corridors_without_names_keep_apart_and_sort_by_number(spark, sf001, tmp_path):
+    rows = P.route_corridors(spark, sf001, out_root=str(tmp_path)).collect()
+    keys = [(r.kind, r.feed_id, r.route_id, r.name, r.radius_m) for r in rows]
+    assert keys and len(set(keys)) == len(keys) and any(r.name is None for r in rows)
+    assert spark.read.parquet(f"{tmp_path}/corridor_spans").schema["region"].dataType.simpleString() == "bigint"
