@@ -69,6 +69,16 @@ def test_visits_are_shuffled_whole_only_once(spark):
         assert not re.search(r"hashpartitioning\([^)]*arrival_time", plan(df))
 
 
+def test_repeated_visits_are_dropped_by_one_sort(spark):
+    """A hash table of whole visits would take far more memory."""
+    t = timetable(spark)
+    visits = A.visits_by_trip(t["stop_times"])
+    assert sorted(visits.collect()) == sorted(t["stop_times"].distinct().select(visits.columns).collect())
+    hops = A.hop_layer(t["stop_times"], t["stops"])
+    for df in (visits, hops):
+        assert not re.search(r"Aggregate\(keys=\[[^\]]*arrival_time", plan(df))
+
+
 def test_each_feed_is_exported_to_one_file(spark):
     """However many tasks hold a feed's stops; files would otherwise number feeds times tasks."""
     root = tempfile.mkdtemp(prefix="run-")
