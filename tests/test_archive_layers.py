@@ -69,6 +69,15 @@ def test_visits_are_shuffled_whole_only_once(spark):
         assert not re.search(r"hashpartitioning\([^)]*arrival_time", plan(df))
 
 
+def test_visits_are_counted_by_route_before_routes_are_gathered(spark):
+    """Gathering the routes of single visits would sort and spill all visits of an archive."""
+    t = timetable(spark)
+    more = spark.createDataFrame([("f", "r2", "wk", "t1"), ("f", "r2", "wk", "t1")], t["trips"].schema)
+    layer = A.stop_layer(t["stops"], t["stop_times"], t["trips"].unionByName(more))
+    assert {(r.feed_id, r.visit_count, r.route_count) for r in layer.collect()} == {("f", 2, 2), ("g", 2, 2)}
+    assert re.search(r" HashAggregate\(keys=\[feed_id#\d+, stop_id#\d+, routes#\d+\]", plan(layer))
+
+
 def test_repeated_visits_are_dropped_by_one_sort(spark):
     """A hash table of whole visits would take far more memory."""
     t = timetable(spark)
