@@ -7,6 +7,7 @@ import re
 import tempfile
 
 from headway.operators import archive as A
+from headway.plans.archive import tables_of_feeds
 from headway.plans.exports import export_stop_geojson
 from headway.sources.tables import GTFS_TABLES
 
@@ -88,6 +89,17 @@ def test_repeated_visits_are_dropped_by_one_sort(spark):
         assert not re.search(r"Aggregate\(keys=\[[^\]]*arrival_time", plan(df))
 
 
+def test_choosing_feeds_does_not_shuffle_their_visits(spark):
+    t = timetable(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        visits = tables_of_feeds(t, t["trips"].where("feed_id = 'f'"))["stop_times"]
+        assert visits.count() == 120
+        assert "hashpartitioning" not in plan(visits)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_each_feed_is_exported_to_one_file(spark):
     """However many tasks hold a feed's stops; files would otherwise number feeds times tasks."""
     root = tempfile.mkdtemp(prefix="run-")
