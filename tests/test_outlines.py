@@ -106,3 +106,16 @@ def test_corridors_without_names_keep_apart_and_sort_by_number(spark, sf001, tmp
     keys = [(r.kind, r.feed_id, r.route_id, r.name, r.radius_m) for r in rows]
     assert keys and len(set(keys)) == len(keys) and any(r.name is None for r in rows)
     assert spark.read.parquet(f"{tmp_path}/corridor_spans").schema["region"].dataType.simpleString() == "bigint"
+
+
+def scans(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD")
+
+
+def test_corridors_of_all_widths_share_their_segments(spark):
+    keys = "kind string, feed_id string, route_id string, name string, topo_id string, feature_index int"
+    row = ("existing", "f", "r", None, None, None, 0.0, 0.0, 9.0, 0.0)
+    segments = spark.createDataFrame([row, row], f"{keys}, x1 double, y1 double, x2 double, y2 double")
+    zones = P._radii(segments, (10, 20))
+    assert scans(zones) == 1
+    assert sorted((z.radius_m, z.r, z.x2) for z in zones.collect()) == [(10.0, 10.0, 9.0), (20.0, 20.0, 9.0)]
