@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 
+from headway import config
 from headway.operators import areas as Z
 from headway.operators import outlines as O
 from headway.plans import areas as P
@@ -119,3 +120,15 @@ def test_corridors_of_all_widths_share_their_segments(spark):
     zones = P._radii(segments, (10, 20))
     assert scans(zones) == 1
     assert sorted((z.radius_m, z.r, z.x2) for z in zones.collect()) == [(10.0, 10.0, 9.0), (20.0, 20.0, 9.0)]
+
+
+def test_both_variants_share_their_zones(spark):
+    kind = "x1 double, y1 double, x2 double, y2 double, r double"
+    station = spark.createDataFrame([(1.0, 1.0, 1.0, 1.0, 5.0)], kind)
+    bus = spark.createDataFrame([(0.0, 0.0, 9.0, 0.0, 0.0)], kind)
+    zones = P._both_variants(station, bus)
+    assert scans(zones) == 2
+    assert sorted((z.variant, z.x2, z.r) for z in zones.collect()) == [
+        ("half_mile", 1.0, 5.0), ("half_mile", 9.0, config.HALF_MILE),
+        ("quarter_mile", 1.0, 5.0), ("quarter_mile", 9.0, config.QUARTER_MILE),
+    ]
